@@ -18,7 +18,7 @@ from txnrisk.operators import quality as Q
 from txnrisk.plans.common import CURATED_ROWS_SQL, VALID_ROWS_SQL, current_transactions, \
     sql_hour, sql_number, valid_transactions
 from txnrisk.sources.storage import run_dir, write_table
-from txnrisk.sources.tables import read_cardholders, read_feed, read_merchants
+from txnrisk.sources.tables import read_cardholders, read_feed, read_feed_csv, read_merchants
 
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 42
@@ -312,3 +312,15 @@ SELECT t.merchant_id, m.category AS registered_category, CAST(count(*) AS BIGINT
 FROM card_txns AS t JOIN merchants AS m ON t.merchant_id = m.merchant_id
 WHERE t.category IS NOT NULL
 GROUP BY t.merchant_id, m.category HAVING mismatched_rows > 0"""
+
+
+def read_transaction_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Cleaned transactions from headered CSV landing files of the feed.
+
+    Columns bind by header name and every field is read as text; an empty field counts as
+    NULL, quoted or not. The result has exactly the rows and columns of the cleaned Parquet
+    feed over the same records.
+    """
+    raw = read_feed_csv(spark, csv_path)
+    as_null = [F.when(F.col(c) != "", F.col(c)).alias(c) for c in raw.columns]
+    return C.clean_transactions(raw.select(*as_null))

@@ -73,6 +73,8 @@ def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = False) -> D
             .option("inferSchema", False)
             .option("multiLine", multi_line)
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("encoding", "UTF-8")
             .option("mode", "PERMISSIVE")
             .csv(path))
