@@ -331,3 +331,24 @@ def rolling_fraud_rate(txns: DataFrame, days: int = 7) -> DataFrame:
         window_frauds.cast("bigint").alias("window_frauds"),
         (window_frauds / window_rows * 100).alias("rolling_rate_percent"))
         .orderBy("txn_date"))
+
+
+def amount_outliers_by_category(txns: DataFrame, sigmas: float = 3.0) -> DataFrame:
+    """Rows whose amount exceeds their category's mean by more than ``sigmas`` sample standard
+    deviations, with the category statistics and the z-score; copies give several rows.
+
+    Statistics are a per-category aggregate joined back to the rows. The aggregate has one
+    row per category, so adaptive execution broadcasts it at run time and a category holding
+    a large share of the rows is never gathered in one task, as a window per category would.
+    """
+    stats = (txns.groupBy("merchant_category")
+             .agg(F.avg("amount").alias("category_mean"),
+                  F.stddev_samp("amount").alias("category_stddev"))
+             .where(F.col("category_stddev").isNotNull() & (F.col("category_stddev") != 0)))
+    return (txns.select("trans_num", "merchant_category", "amount", "is_fraud")
+            .join(stats, "merchant_category", "inner")
+            .where(F.col("amount") > F.col("category_mean") + sigmas * F.col("category_stddev"))
+            .select("trans_num", "merchant_category", "amount", "is_fraud", "category_mean",
+                    "category_stddev",
+                    ((F.col("amount") - F.col("category_mean")) / F.col("category_stddev"))
+                    .alias("z_score")))

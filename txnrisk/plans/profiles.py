@@ -470,3 +470,19 @@ FROM ranked WHERE _r = 1 ORDER BY merchant_category"""
 def approx_top_fraud_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty merchants with the most fraudulent transactions."""
     return R.approx_top_fraud_merchants(valid_transactions(spark, tables_dir))
+
+
+def amount_outliers_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions more than three standard deviations above their category mean."""
+    return P.amount_outliers_by_category(valid_transactions(spark, tables_dir))
+
+
+AMOUNT_OUTLIERS_BY_CATEGORY_SQL = VALID_ROWS_SQL + """,
+s AS (SELECT merchant_category, avg(amount) AS category_mean,
+             stddev_samp(amount) AS category_stddev
+      FROM valid GROUP BY merchant_category
+      HAVING stddev_samp(amount) IS NOT NULL AND stddev_samp(amount) <> 0)
+SELECT v.trans_num, v.merchant_category, v.amount, v.is_fraud, s.category_mean,
+       s.category_stddev, (v.amount - s.category_mean) / s.category_stddev AS z_score
+FROM valid AS v JOIN s ON v.merchant_category = s.merchant_category
+WHERE v.amount > s.category_mean + 3 * s.category_stddev"""
