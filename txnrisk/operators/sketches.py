@@ -1,9 +1,11 @@
 """Approximate aggregates: mergeable sketches whose state per group is bounded in size.
 
 ``percentile_approx`` keeps a quantile summary of at most about ``accuracy`` entries per
-group and ``approx_count_distinct`` a HyperLogLog++ register array, so a group holding a
+group and ``hll_sketch_agg`` an Apache DataSketches HyperLogLog sketch, so a group holding a
 large share of the feed costs the same memory as a small one, and partial sketches merge
-after the shuffle.
+after the shuffle. The DataSketches sketch keeps exact hash coupons while a group is small
+and switches to registers only as it grows, so small groups are counted without the register
+collisions that make a plain HyperLogLog miscount a handful of values.
 """
 
 from __future__ import annotations
@@ -14,9 +16,9 @@ from pyspark.sql import functions as F
 from txnrisk.operators.profiles import CATEGORY_MIN_COUNT
 
 PERCENTILES = (0.5, 0.9, 0.99)
-# Relative standard deviation of the distinct-count sketch: 2% keeps estimates well inside
-# a 15% band for practically every group.
-DISTINCT_RSD = 0.02
+# Log2 of the distinct-count sketch's register count: 2^12 registers give a relative
+# standard error of about 1.6%.
+DISTINCT_LG_K = 12
 
 
 def approx_amount_percentiles(txns: DataFrame, min_count: int = CATEGORY_MIN_COUNT,
@@ -32,8 +34,11 @@ def approx_amount_percentiles(txns: DataFrame, min_count: int = CATEGORY_MIN_COU
                     F.col("_q")[2].alias("p99")))
 
 
-def approx_distinct_cards(txns: DataFrame, key: str, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_cards(txns: DataFrame, key: str, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Exact row count and estimated distinct cards per ``key``."""
-    return txns.groupBy(key).agg(
-        F.count(F.lit(1)).alias("transactions"),
-        F.approx_count_distinct("cc_num", rsd).alias("distinct_cards"))
+    sketch = F.hll_sketch_agg("cc_num", lg_k)
+    return (txns.groupBy(key)
+            .agg(F.count(F.lit(1)).alias("transactions"), sketch.alias("_sketch"))
+            .select(key, "transactions",
+                    F.round(F.hll_sketch_estimate("_sketch")).cast("bigint")
+                    .alias("distinct_cards")))
