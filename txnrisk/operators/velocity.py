@@ -19,19 +19,19 @@ def burst_sizes(txns: DataFrame, span_seconds: int = BURST_SECONDS) -> DataFrame
     [its unix_time - span, its unix_time], itself and equal times included.
 
     Rows are placed in aligned buckets of ``span_seconds``; every row is also copied into the
-    next bucket as a look-back row. A row's window then lies inside its own bucket and the
-    look-back rows from the previous one, so the count is an exact range frame within
-    (card, bucket) partitions, and even the busiest card is split by time.
+    next bucket as a look-back row (one ``explode``, so the input is read once). A row's
+    window then lies inside its own bucket and the look-back rows from the previous one, so
+    the count is an exact range frame within (card, bucket) partitions, and even the busiest
+    card is split by time.
     """
-    bucket = F.floor(F.col("unix_time") / span_seconds)
-    own = txns.withColumn("_bucket", bucket).withColumn("_own", F.lit(True))
-    lookback = (txns.select("cc_num", "unix_time")
-                .withColumn("_bucket", bucket + 1).withColumn("_own", F.lit(False)))
-    combined = own.unionByName(lookback, allowMissingColumns=True)
+    shift = F.explode(F.array(F.lit(0), F.lit(1)))
+    copies = (txns.withColumn("_shift", shift)
+              .withColumn("_bucket", F.floor(F.col("unix_time") / span_seconds)
+                          + F.col("_shift")))
     span = (Window.partitionBy("cc_num", "_bucket").orderBy("unix_time")
             .rangeBetween(-span_seconds, 0))
-    return (combined.withColumn("burst", F.count(F.lit(1)).over(span))
-            .where(F.col("_own")).drop("_bucket", "_own"))
+    return (copies.withColumn("burst", F.count(F.lit(1)).over(span))
+            .where(F.col("_shift") == 0).drop("_bucket", "_shift"))
 
 
 def card_velocity_bursts(txns: DataFrame, span_seconds: int = BURST_SECONDS,
@@ -54,6 +54,7 @@ def first_fraud_per_card(txns: DataFrame) -> DataFrame:
     back to the card's payments lets skew-join handling split a hot card's rows over tasks,
     and the prior activity is then a partial aggregate per card.
     """
+    txns = txns.select("cc_num", "unix_time", "trans_num", "is_fraud", "amount")
     first = (txns.where(F.col("is_fraud") == 1)
              .groupBy("cc_num")
              .agg(F.min(F.struct("unix_time", "trans_num")).alias("_first"))
