@@ -6,12 +6,11 @@ stops a batch. All parsing stays inside built-in expressions and whole-stage cod
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A finite decimal number: optional sign, digits with an optional fraction, optional exponent,
-# surrounded by optional white space. Group 1 is the number without the white space.
-NUMBER_PATTERN = r"^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)\s*\z"
+# Characters of numeric text: digits, point, exponent marks, signs and ASCII white space.
+NUMBER_CHARACTERS = "0123456789.eE+- \t\n\x0b\f\r"
 
 # Transaction-time text shapes. Day-first with two-digit fields, and ISO with seconds.
 DAY_FIRST_PATTERN = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}\z"
@@ -29,11 +28,14 @@ def _col(c: Column | str) -> Column:
 def parse_number(text: Column | str) -> Column:
     """Finite double read from numeric text; NULL for NULL, junk, NaN, infinities or overflow.
 
-    Accepts an exponent (``1.2e3``) and outer white space (`` 45.10 ``); rejects thousands
-    separators (``12,480.00``), ``N/A``, ``NaN`` and the type suffixes a plain cast would accept.
+    Accepts a sign, a fraction, an exponent (``1.2e3``) and outer white space (`` 45.10 ``);
+    rejects thousands separators (``12,480.00``), ``N/A``, ``NaN``, ``Infinity``, hexadecimal
+    and the ``d``/``f`` type suffixes a plain cast would accept. Restricted to these
+    characters, the cast's decimal grammar is exactly that of a decimal number with optional
+    sign, fraction and exponent, so no regular expression is needed.
     """
-    digits = F.regexp_extract(_col(text), NUMBER_PATTERN, 1)
-    value = F.when(digits != "", digits.try_cast("double"))
+    t = _col(text)
+    value = F.when(F.translate(t, NUMBER_CHARACTERS, "") == "", t.try_cast("double"))
     return F.when(F.abs(value) < F.lit(_INFINITY), value)
 
 
@@ -104,6 +106,18 @@ def parse_iso_date(text: Column | str) -> Column:
     return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
+def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Adds ``columns`` so that each expression is evaluated exactly once per row.
+
+    Catalyst substitutes a projected expression into every filter and expression that uses
+    it, so a parsed value tested three times would be parsed three times. A one-row
+    generator binds the values instead: later filters read plain columns. Filters on the
+    input's own columns still reach the scan.
+    """
+    bound = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(bound)))
+
+
 def normalize_text(text: Column | str) -> Column:
     """Text with outer white space removed and letters lower-cased."""
     return F.lower(F.regexp_replace(_col(text), r"^\s+|\s+\z", ""))

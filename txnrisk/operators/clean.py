@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnrisk.functions.parse import parse_label, parse_number
+from txnrisk.functions.parse import parse_label, parse_number, with_columns_once
 
 MIN_AMOUNT = 0
 MAX_AMOUNT = 10000
@@ -64,16 +64,18 @@ def canonicalize(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     files). Extra feed columns are ignored unless named in ``keep``; a missing required
     column fails analysis.
     """
+    parsed = with_columns_once(raw, {"_amount": parse_number("amt"),
+                                     "_label": parse_label("is_fraud")})
     converters = {
-        "amount": parse_number("amt"),
+        "amount": F.col("_amount"),
         "latitude": _as_double(raw, "lat"),
         "longitude": _as_double(raw, "long"),
         "city_population": _as_int(raw, "city_pop"),
-        "is_fraud": parse_label("is_fraud"),
+        "is_fraud": F.col("_label"),
     }
     columns = [converters.get(name, F.col(source)).alias(name)
                for name, source in CANONICAL_SOURCES]
-    return raw.select(*columns, *[F.col(k) for k in keep if k not in CANONICAL_COLUMNS])
+    return parsed.select(*columns, *[F.col(k) for k in keep if k not in CANONICAL_COLUMNS])
 
 
 def valid_condition(min_amount: float = MIN_AMOUNT, max_amount: float = MAX_AMOUNT) -> Column:

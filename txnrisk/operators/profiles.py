@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions import derive
-from txnrisk.functions.parse import hour_of_day, parse_iso_date
+from txnrisk.functions.parse import hour_of_day, parse_iso_date, with_columns_once
 
 CATEGORY_MIN_COUNT = 10
 STATE_MIN_COUNT = 20
@@ -56,7 +56,7 @@ def rate_by(txns: DataFrame, keys: Sequence[str | Column], min_count: int | None
 
 def with_hour(txns: DataFrame, column: str = "transaction_time") -> DataFrame:
     """Adds ``hour`` (0-23) of the wall-clock transaction time; rows without one keep NULL."""
-    return txns.withColumn("hour", hour_of_day(column))
+    return with_columns_once(txns, {"hour": hour_of_day(column)})
 
 
 def with_amount_band(txns: DataFrame) -> DataFrame:
