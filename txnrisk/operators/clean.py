@@ -86,10 +86,16 @@ def valid_condition(min_amount: float = MIN_AMOUNT, max_amount: float = MAX_AMOU
             & F.col("is_fraud").isNotNull())
 
 
+def filter_valid(df: DataFrame, min_amount: float = MIN_AMOUNT,
+                 max_amount: float = MAX_AMOUNT) -> DataFrame:
+    """Canonical rows that pass validation."""
+    return df.where(valid_condition(min_amount, max_amount))
+
+
 def clean_transactions(raw: DataFrame, keep: Sequence[str] = (), min_amount: float = MIN_AMOUNT,
                        max_amount: float = MAX_AMOUNT) -> DataFrame:
     """Valid feed rows under canonical names; every delivered copy is kept."""
-    return canonicalize(raw, keep).where(valid_condition(min_amount, max_amount))
+    return filter_valid(canonicalize(raw, keep), min_amount, max_amount)
 
 
 def invalid_reason(min_amount: float = MIN_AMOUNT, max_amount: float = MAX_AMOUNT) -> Column:
@@ -123,15 +129,18 @@ def invalid_reason_counts(raw: DataFrame) -> DataFrame:
         F.count("trans_num").alias("distinct_trans_num"))
 
 
-def sample_transactions(txns: DataFrame, fraction: float | None = None,
-                        seed: int = 42) -> DataFrame:
-    """Bernoulli sample without replacement; ``None`` keeps every row, 0 keeps none.
+def sample_transactions(txns: DataFrame, fraction: float | None = None, seed: int = 42,
+                        key: str | None = None) -> DataFrame:
+    """Sample without replacement; ``None`` keeps every row, 0 keeps none.
 
-    Each row is kept independently with probability ``fraction``. Which rows are kept depends
-    on the partitioning; use ``sample_keyed`` for a repeatable choice.
+    Without ``key`` each row is kept independently with probability ``fraction``, and which
+    rows are kept depends on the partitioning. With ``key`` the choice is a hash of that
+    column (``sample_keyed``): repeatable, and rows sharing a key go together.
     """
     if fraction is None:
         return txns
+    if key is not None:
+        return sample_keyed(txns, fraction, seed, key)
     return txns.sample(withReplacement=False, fraction=float(fraction), seed=seed)
 
 

@@ -30,13 +30,6 @@ def latest_records(feed: DataFrame) -> DataFrame:
             .where(F.col("_version") == 1).drop("_version"))
 
 
-def first_records(feed: DataFrame) -> DataFrame:
-    """Per ``trans_num``, the feed record with the smallest ``ingest_ts`` (first delivered)."""
-    first_first = Window.partitionBy("trans_num").orderBy(F.col("ingest_ts").asc())
-    return (feed.withColumn("_version", F.row_number().over(first_first))
-            .where(F.col("_version") == 1).drop("_version"))
-
-
 def dedupe_feed(feed: DataFrame) -> DataFrame:
     """Latest version of every transaction, all feed columns unchanged, plus ``copies`` (rows
     delivered) and ``versions`` (distinct landing times). No validation is applied."""

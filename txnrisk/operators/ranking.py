@@ -60,6 +60,16 @@ def highest_risk(profile: DataFrame, key: str) -> DataFrame:
     return profile.orderBy(*_rate_order(key)).limit(1)
 
 
+def highest_risk_category(by_category: DataFrame) -> DataFrame:
+    """The highest-rate category of a category profile, even at rate 0; no row if empty."""
+    return highest_risk(by_category, "merchant_category")
+
+
+def highest_risk_state(by_state: DataFrame) -> DataFrame:
+    """The highest-rate state of a state profile, even at rate 0; no row if empty."""
+    return highest_risk(by_state, "state")
+
+
 def peak_fraud_hour(by_hour: DataFrame, min_count: int = HOUR_MIN_COUNT) -> DataFrame:
     """The hour with the highest rate above 0 among hours with ``min_count`` rows; ties go to
     the earliest hour. No row when no hour qualifies."""

@@ -180,8 +180,7 @@ SELECT hour, fraud_rate_percent, hour IN (22, 23) AS is_highlighted FROM by_hour
 
 def highest_risk_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The category with the highest fraud rate among those with at least 10 rows."""
-    return R.highest_risk(P.fraud_by_category(valid_transactions(spark, tables_dir)),
-                          "merchant_category")
+    return R.highest_risk_category(P.fraud_by_category(valid_transactions(spark, tables_dir)))
 
 
 HIGHEST_RISK_CATEGORY_SQL = FRAUD_BY_CATEGORY_SQL + " LIMIT 1"
@@ -189,7 +188,7 @@ HIGHEST_RISK_CATEGORY_SQL = FRAUD_BY_CATEGORY_SQL + " LIMIT 1"
 
 def highest_risk_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The state with the highest fraud rate among those with at least 20 rows."""
-    return R.highest_risk(P.fraud_by_state(valid_transactions(spark, tables_dir)), "state")
+    return R.highest_risk_state(P.fraud_by_state(valid_transactions(spark, tables_dir)))
 
 
 HIGHEST_RISK_STATE_SQL = FRAUD_BY_STATE_SQL + " LIMIT 1"

@@ -118,12 +118,22 @@ def key_findings(by_category: DataFrame, by_state: DataFrame, by_hour: DataFrame
             .withColumn("total_records", F.lit(total_records).cast("bigint")))
 
 
+def write_report(report: dict[str, DataFrame], path: str,
+                 format: str = "parquet") -> dict[str, DataFrame]:
+    """Write each report table to ``path/<name>`` and return the tables read back."""
+    spark = next(iter(report.values())).sparkSession if report else None
+    written = {}
+    for name, df in report.items():
+        df.write.mode("overwrite").format(format).save(f"{path}/{name}")
+        written[name] = spark.read.format(format).load(f"{path}/{name}")
+    return written
+
+
 def fraud_report(txns: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Compute and write every report table under ``out_dir``; returns them read back."""
     cube = write_table(profile_cube(txns), f"{out_dir}/profile_cube")
     stats = P.amount_stats(txns)
-    written = {name: write_table(df, f"{out_dir}/{name}")
-               for name, df in report_tables(cube, stats).items()}
+    written = write_report(report_tables(cube, stats), out_dir)
     total_records = written["summary"].first()["total_transactions"]
     written["key_findings"] = write_table(
         key_findings(written["by_category"], written["by_state"], written["by_hour"],

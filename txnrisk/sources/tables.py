@@ -78,3 +78,10 @@ def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = False) -> D
             .option("encoding", "UTF-8")
             .option("mode", "PERMISSIVE")
             .csv(path))
+
+
+def read_transactions(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
+    """The landed feed at ``path``: a Parquet table, or headered CSV files read as text."""
+    if format == "csv":
+        return read_feed_csv(spark, path)
+    return spark.read.format(format).load(path)
