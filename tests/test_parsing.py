@@ -58,3 +58,18 @@ def test_hour_ignores_session_time_zone(spark):
         assert _one(spark, hour_of_day, "2025-03-09 02:30:00") == 2
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+@pytest.mark.parametrize("text,number,label,hour", [
+    ("abc", None, None, None), ("1.2e3", 1200.0, 1200, None), ("31/02/2020 03:05", None, None, None),
+    ("1.0", 1.0, 1, None), ("2020-01-31 23:59:00", None, None, 23),
+])
+def test_parsing_is_the_same_without_ansi(spark, text, number, label, hour):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        assert _one(spark, parse_number, text) == number
+        assert _one(spark, parse_label, text) == label
+        assert _one(spark, hour_of_day, text) == hour
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
