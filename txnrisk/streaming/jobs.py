@@ -220,14 +220,16 @@ def start_daily_windows(feed: DataFrame, out_dir: str, checkpoint_dir: str,
             return
         closes_before = new_max - limit_seconds
         closed_before = prior - limit_seconds if prior is not None else None
+        # Only days ending in (closed_before, closes_before] can close with this batch; the
+        # filter lets Parquet statistics skip the partials of every other day.
         day_end = F.unix_seconds("window_start") + DAY_SECONDS
-        totals = (spark.read.parquet(f"{out_dir}/partials")
-                  .where(F.col(BATCH_COLUMN) <= batch_id)
-                  .groupBy("window_start")
-                  .agg(F.sum("_rows").alias("_rows"), F.sum("_frauds").alias("_frauds")))
-        newly_closed = totals.where(day_end <= closes_before)
+        closing = day_end <= closes_before
         if closed_before is not None:
-            newly_closed = newly_closed.where(day_end > closed_before)
+            closing = closing & (day_end > closed_before)
+        newly_closed = (spark.read.parquet(f"{out_dir}/partials")
+                        .where((F.col(BATCH_COLUMN) <= batch_id) & closing)
+                        .groupBy("window_start")
+                        .agg(F.sum("_rows").alias("_rows"), F.sum("_frauds").alias("_frauds")))
         write_batch(newly_closed.select("window_start", *_rates_from_totals()),
                     f"{out_dir}/closed", batch_id)
 
