@@ -140,28 +140,35 @@ def backfill_holder_fields(spark: SparkSession, tables_dir: str,
                            output_dir: str | None = None) -> DataFrame:
     """Fill missing holder fields of valid rows from the card holder's profile and write them.
 
-    The profile join is a shuffle join on ``cc_num``; adaptive execution splits the partition
-    of a hot card into several tasks.
+    Only rows with a missing field need the profile, so only they are joined to it; complete
+    rows pass straight through. The join therefore shuffles the few incomplete rows instead
+    of the feed, and adaptive execution splits the partition of a hot card if one remains.
     """
     txns = valid_transactions(spark, tables_dir)
+    fields = [("gender", "gender", "gender"), ("job", "job", "job"),
+              ("city_population", "city_population", "city_pop"),
+              ("latitude", "latitude", "lat"), ("longitude", "longitude", "long")]
+    missing = F.lit(False)
+    for _, feed_col, _ in fields:
+        missing = missing | F.col(feed_col).isNull()
+    complete = txns.where(~missing).select(
+        "trans_num", "gender", "job", F.col("city_population").cast("bigint"), "latitude",
+        "longitude", F.lit(0).alias("filled_fields"))
     profile = read_cardholders(spark, tables_dir).select(
-        "cc_num", F.col("gender").alias("p_gender"), F.col("job").alias("p_job"),
-        F.col("city_pop").alias("p_city_pop"), F.col("lat").alias("p_lat"),
-        F.col("long").alias("p_long"))
-    pairs = [("gender", "gender", "p_gender"), ("job", "job", "p_job"),
-             ("city_population", "city_population", "p_city_pop"),
-             ("latitude", "latitude", "p_lat"), ("longitude", "longitude", "p_long")]
-    joined = txns.join(profile, "cc_num", "left")
-    filled = sum((F.when(F.col(feed).isNull() & F.col(prof).isNotNull(), 1).otherwise(0)
-                  for _, feed, prof in pairs), F.lit(0))
-    out = joined.select(
+        "cc_num", *[F.col(src).alias(f"p_{name}") for name, _, src in fields])
+    incomplete = txns.where(missing).join(profile, "cc_num", "left")
+    filled = sum((F.when(F.col(feed_col).isNull() & F.col(f"p_{name}").isNotNull(), 1)
+                  .otherwise(0) for name, feed_col, _ in fields), F.lit(0))
+    backfilled = incomplete.select(
         "trans_num",
         F.coalesce("gender", "p_gender").alias("gender"),
         F.coalesce("job", "p_job").alias("job"),
-        F.coalesce(F.col("city_population").cast("bigint"), "p_city_pop").alias("city_population"),
-        F.coalesce("latitude", "p_lat").alias("latitude"),
-        F.coalesce("longitude", "p_long").alias("longitude"),
+        F.coalesce(F.col("city_population").cast("bigint"), "p_city_population")
+        .alias("city_population"),
+        F.coalesce("latitude", "p_latitude").alias("latitude"),
+        F.coalesce("longitude", "p_longitude").alias("longitude"),
         filled.cast("int").alias("filled_fields"))
+    out = complete.unionByName(backfilled)
     return write_table(out, f"{_out(spark, output_dir, 'backfill')}/transactions")
 
 
