@@ -340,6 +340,8 @@ def amount_outliers_by_category(txns: DataFrame, sigmas: float = 3.0) -> DataFra
     Statistics are a per-category aggregate joined back to the rows. The aggregate has one
     row per category, so adaptive execution broadcasts it at run time and a category holding
     a large share of the rows is never gathered in one task, as a window per category would.
+    The price is a second columnar scan of the few columns involved, well below the cost of
+    shuffling every row by category.
     """
     stats = (txns.groupBy("merchant_category")
              .agg(F.avg("amount").alias("category_mean"),

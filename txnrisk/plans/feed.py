@@ -142,7 +142,8 @@ def backfill_holder_fields(spark: SparkSession, tables_dir: str,
 
     Only rows with a missing field need the profile, so only they are joined to it; complete
     rows pass straight through. The join therefore shuffles the few incomplete rows instead
-    of the feed, and adaptive execution splits the partition of a hot card if one remains.
+    of the feed, at the price of reading the feed's columns twice, and adaptive execution
+    splits the partition of a hot card if one remains.
     """
     txns = valid_transactions(spark, tables_dir)
     fields = [("gender", "gender", "gender"), ("job", "job", "job"),
