@@ -11,6 +11,8 @@ grouping set. Written tables are read back, so what the job returns is what it s
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,14 +120,21 @@ def key_findings(by_category: DataFrame, by_state: DataFrame, by_hour: DataFrame
             .withColumn("total_records", F.lit(total_records).cast("bigint")))
 
 
-def write_report(report: dict[str, DataFrame], path: str,
-                 format: str = "parquet") -> dict[str, DataFrame]:
-    """Write each report table to ``path/<name>`` and return the tables read back."""
-    spark = next(iter(report.values())).sparkSession if report else None
-    written = {}
-    for name, df in report.items():
+def write_report(report: dict[str, DataFrame], path: str, format: str = "parquet",
+                 concurrent_writes: int = 4) -> dict[str, DataFrame]:
+    """Write each report table to ``path/<name>`` and return the tables read back.
+
+    The tables are independent, so up to ``concurrent_writes`` of them are written at once:
+    Spark runs jobs submitted from several threads side by side, and small tables no longer
+    wait for one another's scheduling.
+    """
+    def save(name: str) -> DataFrame:
+        df = report[name]
         df.write.mode("overwrite").format(format).save(f"{path}/{name}")
-        written[name] = spark.read.format(format).load(f"{path}/{name}")
+        return df.sparkSession.read.format(format).load(f"{path}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_writes)) as pool:
+        written = dict(zip(report, pool.map(save, report)))
     return written
 
 
