@@ -80,8 +80,17 @@ def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = False) -> D
             .csv(path))
 
 
-def read_transactions(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
-    """The landed feed at ``path``: a Parquet table, or headered CSV files read as text."""
+def read_transactions(spark: SparkSession, path: str, format: str = "parquet",
+                      infer_schema: bool = False) -> DataFrame:
+    """The landed feed at ``path``: a Parquet table, or headered CSV files.
+
+    CSV fields are read as text unless ``infer_schema`` asks Spark to infer types, which
+    costs an extra pass over the files; cleaning accepts either, since it converts text and
+    typed columns alike.
+    """
+    if format == "csv" and infer_schema:
+        return (spark.read.option("header", True).option("inferSchema", True)
+                .option("escape", '"').csv(path))
     if format == "csv":
         return read_feed_csv(spark, path)
     return spark.read.format(format).load(path)
