@@ -48,9 +48,12 @@ def curated_transactions(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     """The current record of each transaction, kept only when that record is valid.
 
     A later invalid version removes an earlier valid one. Columns are the canonical cleaned
-    columns plus any feed columns named in ``keep``.
+    columns plus any feed columns named in ``keep``. Text is parsed before the shuffle, so
+    the rows come out of the window still sorted by ``trans_num``, ready for a merge join.
     """
-    return canonicalize(latest_records(feed), keep).where(valid_condition())
+    columns = (*keep, "ingest_ts") if "ingest_ts" not in keep else tuple(keep)
+    current = latest_records(canonicalize(feed, columns)).where(valid_condition())
+    return current if "ingest_ts" in keep else current.drop("ingest_ts")
 
 
 def deciding_reports(reports: DataFrame) -> DataFrame:
