@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions import derive
 from txnrisk.functions.parse import parse_iso_date
+from txnrisk.sources.storage import ensure_checkpoint_dir
 
 # Transactions before this instant (2025-10-01 00:00 UTC) train the model; later ones test it.
 TRAIN_BEFORE_UNIX = 1_759_276_800
@@ -66,10 +67,16 @@ def with_features(txns: DataFrame, rates: DataFrame, overall_rate: float) -> Dat
 
 
 def fit_classifier(train_features: DataFrame, seed: int = 42) -> PipelineModel:
-    """Gradient-boosted trees on the feature columns, label ``is_fraud``."""
+    """Gradient-boosted trees on the feature columns, label ``is_fraud``.
+
+    Node assignments are cached and checkpointed every ten iterations to the shared
+    checkpoint folder, so a lost executor costs at most ten iterations of work.
+    """
+    ensure_checkpoint_dir(train_features.sparkSession)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxDepth=4, maxIter=40,
-                        stepSize=0.1, subsamplingRate=0.8, seed=seed)
+                        stepSize=0.1, subsamplingRate=0.8, seed=seed, cacheNodeIds=True,
+                        checkpointInterval=10)
     labelled = train_features.withColumn("label", (F.col("is_fraud") == 1).cast("double"))
     return Pipeline(stages=[assembler, gbt]).fit(labelled)
 
@@ -144,6 +151,7 @@ REVIEW_FEATURES = (*FEATURES, "feed_label")
 
 def fit_review_model(reported: DataFrame, seed: int = 42) -> PipelineModel:
     """Gradient-boosted trees predicting that a report overturns the feed's label."""
+    ensure_checkpoint_dir(reported.sparkSession)
     assembler = VectorAssembler(inputCols=list(REVIEW_FEATURES), outputCol="features")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxDepth=3, maxIter=30,
                         seed=seed)
