@@ -202,10 +202,17 @@ def start_daily_windows(feed: DataFrame, out_dir: str, checkpoint_dir: str,
     spark = feed.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # The micro-batch is read several times below, so it is held for the batch's duration.
+        rows = batch.select("unix_time", "ingest_ts", "is_fraud").persist()
+        try:
+            _close_days(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    def _close_days(rows: DataFrame, batch_id: int) -> None:
         earlier = read_batches(spark, f"{out_dir}/maxima") if batch_id > 0 else None
         prior = (earlier.where(F.col(BATCH_COLUMN) < batch_id)
                  .agg(F.max("max_unix_time")).first()[0]) if earlier is not None else None
-        rows = batch.select("unix_time", "ingest_ts", "is_fraud")
         kept = _keep_on_time(rows, prior, limit_seconds)
         partial = (kept.withColumn("window_start", derive.floor_seconds("unix_time", DAY_SECONDS))
                    .groupBy("window_start")
