@@ -211,23 +211,35 @@ def fraud_by_weekday_hour(txns: DataFrame) -> DataFrame:
     return rate_by(timed, ["weekday", "hour"]).orderBy("weekday", "hour")
 
 
-def month_over_month_category_rates(txns: DataFrame) -> DataFrame:
-    """Monthly rate per category, with the previous calendar month's rate and the change.
+def month_over_month_rates(txns: DataFrame, key: str) -> DataFrame:
+    """Monthly rate per ``key``, with the previous calendar month's rate and the change.
 
-    The previous rate is NULL when the category has no rows in the immediately preceding
-    month. The window runs over the monthly aggregate, a few rows per category.
+    The previous rate is NULL when the key has no rows in the immediately preceding month.
+    The window runs over the monthly aggregate, a few rows per key, so a key holding a large
+    share of the feed is one small partition here.
     """
     monthly = rate_by(
         txns.withColumn("month", F.trunc(derive.utc_date("unix_time"), "month")),
-        ["merchant_category", "month"])
-    by_month = Window.partitionBy("merchant_category").orderBy("month")
+        [key, "month"])
+    by_month = Window.partitionBy(key).orderBy("month")
     prev_month = F.lag("month").over(by_month)
     prev_rate = F.lag("fraud_rate_percent").over(by_month)
     consecutive = F.add_months(prev_month, 1) == F.col("month")
     return (monthly
             .withColumn("prev_rate_percent", F.when(consecutive, prev_rate))
             .withColumn("rate_change", F.col("fraud_rate_percent") - F.col("prev_rate_percent"))
-            .orderBy("merchant_category", "month"))
+            .orderBy(key, "month"))
+
+
+def month_over_month_category_rates(txns: DataFrame) -> DataFrame:
+    """Monthly rate per category with the previous calendar month's rate and the change."""
+    return month_over_month_rates(txns, "merchant_category")
+
+
+def fraud_by_merchant_month(txns: DataFrame) -> DataFrame:
+    """Monthly rate per merchant with the previous calendar month's rate and the change, to
+    watch merchants whose fraud rate jumps."""
+    return month_over_month_rates(txns, "merchant_id")
 
 
 def fraud_by_age_band(txns: DataFrame) -> DataFrame:

@@ -291,6 +291,22 @@ FROM monthly AS m LEFT JOIN monthly AS p
 ORDER BY m.merchant_category, m.month"""
 
 
+def fraud_by_merchant_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly fraud rate per merchant with the change from the previous month."""
+    return P.fraud_by_merchant_month(valid_transactions(spark, tables_dir))
+
+
+FRAUD_BY_MERCHANT_MONTH_SQL = VALID_ROWS_SQL + f""", {_DATED_SQL},
+monthly AS (
+  SELECT merchant_id, CAST(date_trunc('month', txn_date) AS DATE) AS month, {SQL_RATES}
+  FROM dated GROUP BY 1, 2)
+SELECT m.*, p.fraud_rate_percent AS prev_rate_percent,
+       m.fraud_rate_percent - p.fraud_rate_percent AS rate_change
+FROM monthly AS m LEFT JOIN monthly AS p
+  ON p.merchant_id = m.merchant_id AND p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)
+ORDER BY m.merchant_id, m.month"""
+
+
 def fraud_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud rate by age band of the card holder when paying."""
     return P.fraud_by_age_band(valid_transactions(spark, tables_dir))
