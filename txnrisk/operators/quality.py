@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.parse import normalize_text, time_format_class
+from txnrisk.functions.parse import normalize_text, parse_label, time_format_class
+from txnrisk.operators.curate import latest_records
 from txnrisk.sources.tables import FEED_COLUMNS
 
 # Lateness buckets of a landing: upper edges (exclusive) in hours and their labels.
@@ -139,3 +140,26 @@ def report_latency(reports: DataFrame, feed: DataFrame) -> DataFrame:
                  F.avg("latency_days").alias("avg_latency_days"),
                  F.min("latency_days").alias("min_latency_days"),
                  F.max("latency_days").alias("max_latency_days")))
+
+
+def report_overturn_rates(reports: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per report channel and reason: decided reports, those contradicting the feed's label,
+    and their share in percent.
+
+    Reports count once per ``report_id``, pending ones (NULL label) are left out, and each is
+    compared with the label of its transaction's latest landed record; reports of unknown
+    transactions or of records with an unreadable label are left out.
+    """
+    feed_labels = (latest_records(feed.select("trans_num", "ingest_ts", "is_fraud"))
+                   .select("trans_num", parse_label("is_fraud").alias("feed_label"))
+                   .where(F.col("feed_label").isNotNull()))
+    decided = (reports.where(F.col("label").isNotNull())
+               .select("report_id", "trans_num", "label", "reason", "channel")
+               .dropDuplicates(["report_id"]))
+    contradicts = F.col("label") != F.col("feed_label")
+    return (decided.join(feed_labels, "trans_num", "inner")
+            .groupBy("channel", "reason")
+            .agg(F.count(F.lit(1)).alias("reports"),
+                 F.count_if(contradicts).alias("contradicting"))
+            .withColumn("overturn_rate_percent",
+                        F.col("contradicting") / F.col("reports") * 100))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from txnrisk.operators import curate as U
 from txnrisk.operators import quality as Q
 from txnrisk.operators.profiles import CATEGORY_MIN_COUNT, rate_columns
-from txnrisk.plans.common import CURATED_ROWS_SQL, current_transactions
+from txnrisk.plans.common import CURATED_ROWS_SQL, SQL_LABEL, current_transactions
 from txnrisk.sources.storage import run_dir, write_table
 from txnrisk.sources.tables import read_feed, read_reports
 
@@ -124,3 +124,21 @@ j AS (SELECT r.reason, (epoch_us(r.reported_ts) - l.unix_time * 1000000) / 86400
 SELECT reason, CAST(count(*) AS BIGINT) AS report_count, avg(d) AS avg_latency_days,
        min(d) AS min_latency_days, max(d) AS max_latency_days
 FROM j GROUP BY reason"""
+
+
+def report_overturn_rate_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of fraud reports per channel and reason that contradict the feed's label."""
+    return Q.report_overturn_rates(read_reports(spark, tables_dir), read_feed(spark, tables_dir))
+
+
+REPORT_OVERTURN_RATE_BY_CHANNEL_SQL = f"""
+WITH r AS (SELECT DISTINCT report_id, trans_num, label, reason, channel FROM fraud_reports
+           WHERE label IS NOT NULL),
+l AS (SELECT trans_num, {SQL_LABEL} AS feed_label FROM (
+        SELECT *, row_number() OVER (PARTITION BY trans_num ORDER BY ingest_ts DESC) AS _v
+        FROM card_txns) AS x WHERE _v = 1)
+SELECT channel, reason, CAST(count(*) AS BIGINT) AS reports,
+       CAST(count(*) FILTER (WHERE label <> feed_label) AS BIGINT) AS contradicting,
+       count(*) FILTER (WHERE label <> feed_label) / count(*) * 100 AS overturn_rate_percent
+FROM r JOIN l ON r.trans_num = l.trans_num WHERE feed_label IS NOT NULL
+GROUP BY channel, reason"""
