@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
         kwargs["output_dir"] = f"{args.output}/tables"
     result = fn(spark, args.tables_dir, **kwargs)
     if args.output:
-        result.write.mode("overwrite").parquet(f"{args.output}/result")
+        result.write.mode("errorifexists").parquet(f"{args.output}/result")
     else:
         result.show(truncate=False, n=1000)
 

@@ -130,7 +130,7 @@ def write_report(report: dict[str, DataFrame], path: str, format: str = "parquet
     """
     def save(name: str) -> DataFrame:
         df = report[name]
-        df.write.mode("overwrite").format(format).save(f"{path}/{name}")
+        df.write.mode("errorifexists").format(format).save(f"{path}/{name}")
         return df.sparkSession.read.format(format).load(f"{path}/{name}")
 
     with ThreadPoolExecutor(max_workers=max(1, concurrent_writes)) as pool:

@@ -51,11 +51,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                mode: str = "overwrite") -> DataFrame:
+                mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back from storage.
 
     Reading back cuts the lineage: later steps start from the written files, and a retry
-    after a lost executor recomputes nothing upstream of the write.
+    after a lost executor recomputes nothing upstream of the write. An existing table at
+    ``path`` is an error rather than silently replaced.
     """
     writer = df.write.mode(mode)
     if partition_by:
