@@ -1,15 +1,9 @@
-"""Connected components of the card-merchant fraud graph, by min-label propagation.
-
-Nodes are cards and merchants; each fraudulent payment links its card and merchant. Every
-card starts with its own number as label. Each round, a merchant takes the smallest label of
-its cards and a card the smallest label of its merchants; when no card label changes, the
-label of a card is the smallest card number in its component.
-
-Each round is two joins and two aggregates over the distinct edges, which Spark partitions
-by key; a merchant linked to a large share of the cards is folded by partial aggregation,
-and adaptive execution splits its join partition. Labels are checkpointed every round to
-the shared checkpoint folder, so the lineage stays one round long and a lost executor costs
-at most one round.
+"""Connected components of large graphs, and of the card-merchant fraud graph.
+
+Components are found with alternating large-star and small-star steps (Kiveris et al., 2014).
+Each step links nodes to the smallest node they know of, so chains shorten by a factor per
+round and the number of rounds grows with the logarithm of a chain's length. Edges are written
+to the shared folder every round, which keeps the lineage one round long.
 """
 
 from __future__ import annotations
@@ -17,51 +11,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.sources.storage import ensure_checkpoint_dir
+from txnrisk.sources.storage import run_dir, write_table
 
-# Propagation ends after at most the graph's diameter in rounds; this bound only guards
-# against a defect.
-ROUND_GUARD = 100_000
+#: Added to merchant ids, so that no merchant has the number of a card and cards come first.
+MERCHANT_NODES = 1 << 62
 
 
-def fraud_edges(txns: DataFrame) -> DataFrame:
-    """Distinct (card, merchant) pairs of fraudulent payments."""
-    return (txns.where(F.col("is_fraud") == 1)
-            .select("cc_num", "merchant_id").distinct())
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node of its neighbourhood."""
+    both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
+    least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
+    return (both.where("other > node").join(least, "node")
+            .select(F.col("other").alias("node"), F.col("least").alias("other")).distinct())
+
 
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them; edges point to the smaller node."""
+    least = edges.groupBy("node").agg(F.min("other").alias("least"))
+    moved = (edges.join(least, "node").where("other > least")
+             .select(F.col("other").alias("node"), F.col("least").alias("other")))
+    return moved.unionByName(least.select("node", F.col("least").alias("other"))).distinct()
 
-def _merchant_labels(edges: DataFrame, card_labels: DataFrame) -> DataFrame:
-    return (edges.join(card_labels, "cc_num")
-            .groupBy("merchant_id").agg(F.min("label").alias("label")))
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its component's smallest node) for every node with a link.
 
-def connected_cards(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(card labels, merchant labels): each node labelled by the smallest card number of its
-    component."""
-    ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.checkpoint(eager=True)
-    cards = edges.select("cc_num", F.col("cc_num").alias("label")).distinct() \
-        .checkpoint(eager=True)
-    for _ in range(ROUND_GUARD):
-        merchants = _merchant_labels(edges, cards)
-        updated = (edges.join(merchants, "merchant_id")
-                   .groupBy("cc_num").agg(F.min("label").alias("label"))
-                   .checkpoint(eager=True))
-        changed = (updated.join(cards.withColumnRenamed("label", "old"), "cc_num")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        cards = updated
-        if changed == 0:
-            return cards, _merchant_labels(edges, cards)
-    raise RuntimeError("label propagation did not converge")
+    ``edges`` has two long columns ``node`` and ``other``, in any direction and any number of
+    times. Links of a node to itself and links with nulls are ignored.
+    """
+    folder = run_dir(edges.sparkSession, "components")
+    edges = edges.where("node <> other").select(
+        F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
+    state, done, turn = None, False, 0
+    while not done:
+        edges = write_table(_small_star(_large_star(edges)), f"{folder}/{turn}")
+        seen = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "other"))).first()
+        state, done, turn = seen, seen == state, turn + 1
+    return edges.select("node", F.col("other").alias("component")).unionByName(
+        edges.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct())
+
+
+def fraud_edges(txns: DataFrame) -> DataFrame:
+    """Distinct (card, merchant) pairs of fraudulent payments."""
+    return (txns.where(F.col("is_fraud") == 1)
+            .select("cc_num", "merchant_id").distinct())
 
 
 def fraud_card_merchant_components(txns: DataFrame) -> DataFrame:
     """Per card in the fraud graph: its component (smallest card number) and the number of
     cards and merchants in that component."""
-    cards, merchants = connected_cards(fraud_edges(txns))
-    card_counts = cards.groupBy("label").agg(F.count(F.lit(1)).alias("component_cards"))
-    merchant_counts = merchants.groupBy("label").agg(
-        F.count(F.lit(1)).alias("component_merchants"))
-    return (cards.join(card_counts, "label").join(merchant_counts, "label")
-            .select("cc_num", F.col("label").alias("component_id"),
+    edges = fraud_edges(txns).select(F.col("cc_num").alias("node"),
+                                     (F.col("merchant_id") + F.lit(MERCHANT_NODES)).alias("other"))
+    nodes = connected_components(edges)
+    is_card = F.col("node") < F.lit(MERCHANT_NODES)
+    sizes = nodes.groupBy("component").agg(F.count_if(is_card).alias("component_cards"),
+                                           F.count_if(~is_card).alias("component_merchants"))
+    return (nodes.where(is_card).join(sizes, "component")
+            .select(F.col("node").alias("cc_num"), F.col("component").alias("component_id"),
                     "component_cards", "component_merchants"))
