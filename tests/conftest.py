@@ -9,13 +9,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("card_txns", "fraud_reports", "cardholders", "merchants")
-
-
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -36,11 +32,3 @@ def spark() -> SparkSession:
         session.conf.set("spark.checkpoint.dir", folder)
     yield session
     session.stop()
-
-
-def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
-    return con

@@ -5,6 +5,10 @@ from __future__ import annotations
 import datetime
 import math
 
+import duckdb
+
+TABLES = ("card_txns", "fraud_reports", "cardholders", "merchants")
+
 
 def normalize(value, places: int = 6):
     """A value comparable across engines: floats rounded, aware times as UTC, lists as tuples."""
@@ -29,3 +33,11 @@ def as_bag(rows) -> list:
 def as_list(rows) -> list:
     """Rows in their order, normalized."""
     return [tuple(normalize(v) for v in r) for r in rows]
+
+
+def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
+    return con

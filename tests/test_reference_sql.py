@@ -11,8 +11,7 @@ import importlib
 
 import pytest
 
-from conftest import duckdb_over
-from helpers import as_bag, as_list
+from helpers import as_bag, as_list, duckdb_over
 
 MODULES = ("txnrisk.plans.profiles", "txnrisk.plans.feed", "txnrisk.plans.labels",
            "txnrisk.plans.activity", "txnrisk.plans.report")

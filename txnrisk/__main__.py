@@ -45,7 +45,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.output:
         result.write.mode("errorifexists").parquet(f"{args.output}/result")
     else:
-        result.show(truncate=False, n=1000)
+        print("\t".join(result.columns))
+        for row in result.toLocalIterator():
+            print("\t".join("" if value is None else str(value) for value in row))
 
 
 if __name__ == "__main__":

@@ -19,22 +19,18 @@ from txnrisk.sources.storage import ensure_checkpoint_dir
 
 # Starting centers of the five amount clusters, in dollars, ascending.
 INITIAL_CENTERS = (5.0, 30.0, 75.0, 300.0, 1000.0)
-# Lloyd's algorithm always converges; this bound only guards against a defect.
-ITERATION_GUARD = 10_000
 
 
 def amount_histogram(txns: DataFrame) -> DataFrame:
     """Rows and frauds per distinct amount.
 
-    Written to the checkpoint folder, so a lost executor re-reads it instead of rescanning
-    the feed, and cached, since every iteration reads it.
+    Written to the checkpoint folder, so every iteration, and a lost executor, reads it
+    instead of rescanning the feed.
     """
     ensure_checkpoint_dir(txns.sparkSession)
     hist = txns.groupBy("amount").agg(F.count(F.lit(1)).alias("rows"),
                                       F.sum("is_fraud").alias("frauds"))
-    stored = hist.checkpoint(eager=True).cache()
-    stored.count()
-    return stored
+    return hist.checkpoint(eager=True)
 
 
 def assign_clusters(hist: DataFrame, centers: Sequence[float]) -> DataFrame:
@@ -56,7 +52,7 @@ def fit_centers(hist: DataFrame, initial: Sequence[float] = INITIAL_CENTERS) ->
     """Run Lloyd's iterations to convergence and return the final centers."""
     centers = [float(c) for c in initial]
     previous = None
-    for _ in range(ITERATION_GUARD):
+    while True:
         sums = {r["cluster"]: r for r in _cluster_sums(assign_clusters(hist, centers)).collect()}
         signature = {k: (r["rows"], r["min_amount"], r["max_amount"]) for k, r in sums.items()}
         centers = [sums[i + 1]["amount_sum"] / sums[i + 1]["rows"] if (i + 1) in sums else c
@@ -64,7 +60,6 @@ def fit_centers(hist: DataFrame, initial: Sequence[float] = INITIAL_CENTERS) ->
         if signature == previous:
             return centers
         previous = signature
-    raise RuntimeError("k-means did not converge")
 
 
 def amount_kmeans_bands(txns: DataFrame, initial: Sequence[float] = INITIAL_CENTERS) -> DataFrame:

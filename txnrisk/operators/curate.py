@@ -92,7 +92,6 @@ def apply_reports(curated: DataFrame, reports: DataFrame) -> DataFrame:
 
 def orphan_reports(reports: DataFrame, feed: DataFrame) -> DataFrame:
     """Reports naming a ``trans_num`` that appears in no feed row, one row per ``report_id``."""
-    seen = feed.select("trans_num").distinct()
-    return (reports.join(seen, "trans_num", "left_anti")
+    return (reports.join(feed.select("trans_num"), "trans_num", "left_anti")
             .select("report_id", "trans_num", "reported_ts", "label", "reason")
             .dropDuplicates(["report_id"]))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.parse import normalize_text, parse_label, time_format_class
 from txnrisk.operators.curate import latest_records
+from txnrisk.sources.storage import run_dir, write_table
 from txnrisk.sources.tables import FEED_COLUMNS
 
 # Lateness buckets of a landing: upper edges (exclusive) in hours and their labels.
@@ -53,12 +54,13 @@ def duplicate_transaction_report(feed: DataFrame) -> DataFrame:
     """Transaction ids delivered more than once: copies, landing times, and whether copies
     disagree in any column other than ``ingest_ts`` and ``source_file`` (NULL equals NULL).
 
-    The feed is shuffled once by ``trans_num``; both aggregates below group on keys that start
-    with it, so neither needs another exchange. Distinct contents are grouped exactly, with
-    no hashing shortcut.
+    Only ids are counted over the whole feed. Contents are read and compared for the few ids
+    with several rows, exactly and with no hashing shortcut.
     """
+    repeated = write_table(feed.groupBy("trans_num").count().where("count > 1").select("trans_num"),
+                           run_dir(feed.sparkSession, "repeated-ids"))
     content = [c for c in FEED_COLUMNS if c not in ("trans_num", "ingest_ts", "source_file")]
-    per_content = (feed.repartition("trans_num")
+    per_content = (feed.join(repeated, "trans_num", "left_semi")
                    .groupBy("trans_num", *content)
                    .agg(F.count(F.lit(1)).alias("rows"),
                         F.count_distinct("ingest_ts").alias("landings"),

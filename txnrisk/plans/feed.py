@@ -7,6 +7,7 @@ session's shared folder when not given) and return the table read back.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -190,18 +191,32 @@ def partitioned_transaction_archive(spark: SparkSession, tables_dir: str,
                                     output_dir: str | None = None) -> DataFrame:
     """Write curated transactions partitioned by UTC transaction date; return rows per date.
 
-    Partitions are overwritten dynamically: a rerun replaces exactly the dates it writes, so
-    it never appends duplicates and leaves other dates alone. Rows are clustered by date
-    before the write so each task writes few files per partition.
+    A rerun replaces the dates it writes. Where a correction has moved a payment to another
+    date, its old date is rewritten without it, so no id is ever archived twice. Rows are
+    gathered by date for few files per partition, and very large dates are split.
     """
     archive = f"{_out(spark, output_dir, 'archive')}/transactions"
     curated = current_transactions(spark, tables_dir) \
         .withColumn("txn_date", derive.utc_date("unix_time"))
-    (curated.repartition("txn_date").write
+    current = write_table(curated, f"{run_dir(spark, 'archive-rows')}/current")
+    rows = current
+    try:
+        old = spark.read.schema(current.schema).parquet(archive)
+    except AnalysisException:  # nothing archived yet
+        old = None
+    if old is not None:
+        dates = current.select("trans_num", F.col("txn_date").alias("new_date"))
+        left = write_table(old.join(dates, "trans_num").where("txn_date <> new_date").select("txn_date").distinct(),
+                           f"{run_dir(spark, 'archive-rows')}/left")
+        staying = (old.join(F.broadcast(left), "txn_date", "left_semi")
+                   .join(current.select("trans_num"), "trans_num", "left_anti"))
+        rows = write_table(current.unionByName(staying), f"{run_dir(spark, 'archive-rows')}/merged")
+        for day in left.join(rows.select("txn_date").distinct(), "txn_date", "left_anti").collect():
+            rows.drop("txn_date").where("false").write.mode("overwrite").parquet(f"{archive}/txn_date={day.txn_date}")
+    (rows.hint("rebalance", "txn_date").write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("txn_date").parquet(archive))
-    written = spark.read.parquet(archive)
-    return (written.groupBy("txn_date")
+    return (rows.groupBy("txn_date")
             .agg(F.count(F.lit(1)).alias("row_count"),
                  F.count_if(F.col("is_fraud") == 1).alias("fraud_rows"))
             .orderBy("txn_date"))

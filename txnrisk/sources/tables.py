@@ -7,7 +7,11 @@ cleaning applies to both.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FEED = "card_txns"
@@ -61,13 +65,25 @@ def read_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Headered CSV landing files, every field as text, columns bound by header name.
+    """Headered CSV landing files, every field as text, columns bound by each file's own header.
 
-    No schema is inferred and no positional schema is imposed: the header names the columns,
-    so files with reordered or extra columns read the same. Quoted fields may hold commas and
-    doubled quotes; an empty field reads as NULL. ``multi_line`` allows line breaks inside
+    Files may differ in the order and number of their columns. Spark takes one header for all
+    files of a read, so files are grouped by their first line and each group is read by itself.
+    Finding the first lines is a separate pass over the text. Quoted fields may hold commas
+    and doubled quotes; an empty field reads as NULL. ``multi_line`` allows line breaks inside
     quoted fields, at the cost of reading each file in one task.
     """
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
+                                         F.col("_metadata.file_block_start").alias("block"))
+    headers: dict[str, list[str]] = {}
+    for row in lines.where("block = 0").groupBy("file").agg(F.first("value").alias("header")).collect():
+        headers.setdefault(row.header.strip("\r\ufeff"), []).append(unquote(row.file))
+    groups = sorted(headers.values()) if len(headers) > 1 else [path]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                  [_read_headered(spark, files, multi_line) for files in groups])
+
+
+def _read_headered(spark: SparkSession, files: str | list[str], multi_line: bool) -> DataFrame:
     return (spark.read
             .option("header", True)
             .option("inferSchema", False)
@@ -77,7 +93,7 @@ def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = False) -> D
             .option("ignoreTrailingWhiteSpace", False)
             .option("encoding", "UTF-8")
             .option("mode", "PERMISSIVE")
-            .csv(path))
+            .csv(files))
 
 
 def read_transactions(spark: SparkSession, path: str, format: str = "parquet",

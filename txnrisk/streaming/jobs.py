@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -321,7 +322,7 @@ def start_incremental_ingest(feed: DataFrame, log_dir: str, checkpoint_dir: str,
                              available_now: bool = True) -> StreamingQuery:
     """Ingest landed records batch by batch into a change log keyed by ``trans_num``.
 
-    Each batch writes the latest landed version of every id it carries; ``compact_ingest``
+    Each batch writes the latest landed version of every id it carries; ``write_curated``
     then keeps the latest version per id over the whole log. A later version, valid or
     not, replaces an earlier one, and a replayed batch rewrites only its own partition.
     """
@@ -331,11 +332,9 @@ def start_incremental_ingest(feed: DataFrame, log_dir: str, checkpoint_dir: str,
     return _start(feed, "append", append, checkpoint_dir, available_now)
 
 
-def compact_ingest(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The curated table: per ``trans_num``, its latest-landed version when that version is
-    valid, in curated columns."""
-    log = spark.read.parquet(log_dir).drop(BATCH_COLUMN)
-    current = canonicalize(latest_records(log),
+def curated_records(records: DataFrame) -> DataFrame:
+    """The valid ones of the latest records per ``trans_num``, in curated columns."""
+    current = canonicalize(records,
                            keep=("cc_num", "merchant_id", "unix_time", "ingest_ts"))
     return current.where(valid_condition()).select(
         "trans_num", "cc_num", "merchant_id", "unix_time", "ingest_ts", "merchant_category",
@@ -343,5 +342,27 @@ def compact_ingest(spark: SparkSession, log_dir: str) -> DataFrame:
 
 
 def write_curated(spark: SparkSession, log_dir: str, curated_dir: str) -> DataFrame:
-    """Compact the ingest log into the curated table at ``curated_dir``; returns it read back."""
-    return write_table(compact_ingest(spark, log_dir), curated_dir)
+    """Bring the curated table at ``curated_dir`` up to date with the ingest log; returns it.
+
+    The table is kept in versions, named by the last batch they contain. A version holds the
+    latest record of every id, valid or not, and is made from the version before and the
+    batches since then. Earlier batches aren't read again. Without new batches nothing is
+    written.
+    """
+    log = spark.read.parquet(log_dir)
+    newest = log.agg(F.max(BATCH_COLUMN)).first()[0]
+    try:
+        versions = spark.read.parquet(curated_dir)
+        stored = versions.agg(F.max("up_to_batch")).first()[0]
+    except AnalysisException:  # no version yet
+        stored = None
+    if newest is not None and (stored is None or newest > stored):
+        records = log.drop(BATCH_COLUMN)
+        if stored is not None:
+            records = log.where(F.col(BATCH_COLUMN) > stored).drop(BATCH_COLUMN).unionByName(
+                versions.where(F.col("up_to_batch") == stored).drop("up_to_batch"))
+        write_table(latest_records(records), f"{curated_dir}/up_to_batch={newest}", mode="overwrite")
+        stored = newest
+    if stored is None:  # batches have been written, but none with rows
+        return curated_records(log.drop(BATCH_COLUMN))
+    return curated_records(spark.read.parquet(f"{curated_dir}/up_to_batch={stored}"))

@@ -32,8 +32,11 @@ BATCH_COLUMN = "batch_id"
 
 
 def read_feed_stream(spark: SparkSession, landing_dir: str,
-                     files_per_batch: int | None = 1) -> DataFrame:
-    """Stream of feed records from the Parquet files of a landing folder, oldest first."""
+                     files_per_batch: int | None = None) -> DataFrame:
+    """Stream of feed records from the Parquet files of a landing folder, oldest first.
+
+    A micro-batch takes all waiting files unless ``files_per_batch`` sets a limit.
+    """
     reader = spark.readStream.schema(FEED_SCHEMA).option("latestFirst", False)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -41,7 +44,7 @@ def read_feed_stream(spark: SparkSession, landing_dir: str,
 
 
 def read_report_stream(spark: SparkSession, landing_dir: str,
-                       files_per_batch: int | None = 1) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Stream of fraud reports from the Parquet files of a landing folder, oldest first."""
     reader = spark.readStream.schema(REPORT_SCHEMA).option("latestFirst", False)
     if files_per_batch:
@@ -51,10 +54,9 @@ def read_report_stream(spark: SparkSession, landing_dir: str,
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     """Write one micro-batch's rows as partition ``batch_id`` of a table, replacing any rows
-    an earlier attempt of the same batch wrote."""
-    (df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN).parquet(table_dir))
+    an earlier attempt of the same batch wrote. A batch without rows still leaves a file, so
+    the table can be read."""
+    df.write.mode("overwrite").parquet(f"{table_dir}/{BATCH_COLUMN}={int(batch_id)}")
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType | None = None,
