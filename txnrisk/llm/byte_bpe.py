@@ -25,7 +25,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.shingles import text_blocks, text_buffer
+from txnrisk.llm.shingles import small_batches, text_blocks, text_buffer
 
 #: How byte-level BPE splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -107,7 +107,7 @@ def encode_piece(piece: bytes, encoder: tiktoken.Encoding) -> bytes:
 
 def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chunks with how often the batch has them; the text only of those it has twice."""
-    for batch in batches:
+    for batch in small_batches(batches):
         counts: dict[bytes, int] = {}
         repeated: dict[bytes, bytes] = {}
         for text in pieces(batch.column("text")):
@@ -177,7 +177,7 @@ def _with_tokens(docs: DataFrame, tokenizer_path: str | None, row, schema: str)
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text, known = shared.value
         encoder = encoding(text)
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for parts in pieces(batch.column("text")):
                 ids = b"".join([known.get(piece) or encode_piece(piece, encoder) for piece in parts])
@@ -201,7 +201,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding(tokenizer.value)
         known: dict[bytes, int] = {}
-        for batch in batches:
+        for batch in small_batches(batches):
             totals = []
             for block in text_blocks(batch.column("text")):
                 data, bounds = text_buffer(block)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.html_tree import BLOCKS, Node, parse
+from txnrisk.llm.shingles import small_batches
 from txnrisk.sources.storage import run_dir, write_table
 
 #: A part belongs to the site if it stands on at least so many different articles of the host ...
@@ -163,7 +164,7 @@ def host_of(url: Column) -> Column:
 
 
 def _list_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, "html"):
         hosts, articles, parts = [], [], []
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
             article, found = site_parts(html.as_py() or "")
@@ -192,7 +193,7 @@ def repeated_parts(pages: DataFrame) -> DataFrame:
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, "html"):
         texts = [main_text(html.as_py() or "", frozenset(parts.as_py() or ()))
                  for html, parts in zip(batch.column("html"), batch.column("parts"), strict=True)]
         yield pa.RecordBatch.from_arrays(

@@ -17,6 +17,8 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from txnrisk.llm.shingles import small_batches
+
 KINDS = ("email", "ip", "card", "phone")
 
 
@@ -154,7 +156,7 @@ def _written(spans: list[Span]) -> str:
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         columns: list[list] = [[] for _ in range(len(KINDS) + 3)]
         for value in batch.column("text"):
             text = value.as_py() or ""
@@ -197,7 +199,7 @@ def mask(text: str) -> str:
 
 
 def _masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         texts = [None if (text := value.as_py()) is None else mask(text) for value in batch.column("text")]
         place = batch.schema.get_field_index("text")
         yield batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type))

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _BYTE_CODES = np.random.default_rng(20_011).integers(1, 2**63, 256, dtype=np.uint64)
 _BYTE_CODES[65:91] = _BYTE_CODES[97:123]  # A-Z as a-z
@@ -75,6 +76,17 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray = B
     return np.stack([words, *cut]), starts_at
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about ``size`` bytes of the column (or one longer text), to bound memory."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        first, done = 0, 0
+        while first < batch.num_rows:
+            after = max(first + 1, int(np.searchsorted(ends, done + size, side="right")))
+            yield batch.slice(first, after - first)
+            first, done = after, int(ends[after - 1])
+
+
 def text_blocks(texts: pa.Array, size: int = 1 << 20) -> Iterator[pa.Array]:
     """The texts in runs of about ``size`` bytes (or one longer text), so arrays stay in the cache."""
     data, bounds = text_buffer(texts)

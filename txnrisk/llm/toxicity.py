@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.shingles import LETTERS, text_blocks, text_buffer, word_hashes
+from txnrisk.llm.shingles import LETTERS, small_batches, text_blocks, text_buffer, word_hashes
 from txnrisk.sources.storage import run_dir, write_table
 
 #: Training reads at most about so many toxic and unlabelled texts, chosen by a hash of the id.
@@ -26,7 +26,7 @@ CLASSIFIERS = 4
 #: Besides whole words, their first so many bytes are features, which inflected words share.
 BEGINNINGS = (4, 5, 6)
 #: Standard errors by which a word must be more frequent in toxic texts.
-_LEAST_EXCESS = 4
+_LEAST_EXCESS = 6
 _STEPS, _RATE = 600, 0.5
 _WORDS_SCHEMA = "doc_id long, words binary"
 _WEIGHTS_SCHEMA = "word long, weight double"
@@ -34,7 +34,7 @@ _WEIGHTS_SCHEMA = "word long, weight double"
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``doc_id`` and the hashes of the distinct words and word beginnings of ``text``."""
-    for batch in batches:
+    for batch in small_batches(batches):
         found = []
         for block in text_blocks(batch.column("text")):
             hashes, starts = word_hashes(*text_buffer(block), LETTERS, BEGINNINGS)
@@ -163,7 +163,7 @@ def score(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
     scorer = Scorer(weights)
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             scores = scorer(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))],
@@ -177,7 +177,7 @@ def without_toxic(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
     scorer = Scorer(weights)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield batch.filter(pa.array(scorer(batch.column("text")) < 0.5))
 
     return docs.mapInArrow(keep, docs.schema)

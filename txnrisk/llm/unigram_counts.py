@@ -18,6 +18,8 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
+from txnrisk.llm.shingles import small_batches
+
 #: Stands for a space; every word begins with it.
 WORD_START = "▁"
 #: An unknown character scores so much less than the worst piece.
@@ -105,7 +107,7 @@ def count_tokens(docs: DataFrame, vocabulary: Mapping[str, float]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(shared.value)
         known: dict[str, tuple[int, float]] = {}
-        for batch in batches:
+        for batch in small_batches(batches):
             counts, scores = [], []
             for value in batch.column("text"):
                 pieces, score = 0, 0.0
