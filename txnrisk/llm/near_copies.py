@@ -9,7 +9,8 @@ small and large is where listing subsets starts to cost more than scanning lists
 Groups of thousands of near copies don't cause thousands squared comparisons. In every list,
 all sets are first compared with one set only, the list's centre. Sets that this links need
 no comparison with each other to be in one class. Only sets that it leaves outside the
-centre's class are compared with the rest of their lists. Equal sets are one node throughout.
+centre's class are compared with the rest of their lists, if they meet often enough to be similar.
+Equal sets are one node throughout.
 """
 
 from __future__ import annotations
@@ -21,11 +22,11 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.llm.rows import rows_with
-from txnrisk.llm.shingles import mix, shingle_sets
+from txnrisk.llm.shingles import mix, shingle_sets, small_batches
 from txnrisk.operators.graph import connected_components
 from txnrisk.sources.storage import run_dir, write_table
 
@@ -72,7 +73,7 @@ def set_hash(elements: np.ndarray) -> int:
 def _summaries(words: int):
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per text, and a row per shingle that several texts of the batch have."""
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = list(shingle_sets(batch.column("text"), words))
             shingles, uses = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
             shared = uses > 1
@@ -118,7 +119,7 @@ def list_keys(elements: np.ndarray, common: np.ndarray, percent: int, boundary:
 def _listings(words: int, percent: int, boundary: int, common: np.ndarray):
     def list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies in one task are listed once
-        for batch in batches:
+        for batch in small_batches(batches):
             keys, places, names, sizes = [], [], [], []
             for elements in shingle_sets(batch.column("text"), words):
                 name = set_hash(elements)
@@ -139,18 +140,25 @@ def _listings(words: int, percent: int, boundary: int, common: np.ndarray):
 
 
 def _can_link(percent: int, a: str, b: str) -> str:
-    """SQL: by sizes and places of a shared key, the sets can still be similar.
+    """SQL: by their sizes and the place of the first element each shares with any set, two sets can be similar."""
+    needed = f"ceil({percent} * ({a}.size + {b}.size) / {100 + percent}.0)"
+    return (f"100 * least({a}.size, {b}.size) >= {percent} * greatest({a}.size, {b}.size) "
+            f"AND least({a}.size - {a}.first, {b}.size - {b}.first) >= {needed}")
+
 
-    Where the key is the first element that both have, no more than what follows it can be shared.
+def _least_meetings(percent: int, boundary: int, a: str, b: str) -> str:
+    """SQL: in how many lists two similar sets of these sizes must meet.
+
+    Of the elements they must share, only so many can lie behind the listed ones.
     """
     needed = f"ceil({percent} * ({a}.size + {b}.size) / {100 + percent}.0)"
-    return (f"100 * least({a}.size, {b}.size) >= {percent} * greatest({a}.size, {b}.size) "
-            f"AND least({a}.size - {a}.place, {b}.size - {b}.place) >= {needed}")
+    behind = f"ceil({percent} * greatest({a}.size, {b}.size) / 100.0) - 1"
+    return f"IF(least({a}.size, {b}.size) > {boundary}, greatest(1, {needed} - ({behind})), 1)"
 
 
 def _sets(words: int):
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = list(shingle_sets(batch.column("text"), words))
             yield pa.RecordBatch.from_arrays([pa.array([set_hash(s) for s in sets], pa.int64()),
                                               pa.array([s.tobytes() for s in sets], pa.binary())], names=["set_id", "elements"])
@@ -159,7 +167,7 @@ def _sets(words: int):
 
 def _compare(percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "elements_a"):
             linked = []
             for a, b in zip(batch.column("elements_a"), batch.column("elements_b"), strict=True):
                 a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
@@ -206,14 +214,22 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
 
     lists = write_table(docs.select("text").mapInArrow(_listings(words, percent, boundary, common), _LISTS_SCHEMA),
                         run_dir(spark, "near-copy-lists"))
-    # A list's centre has the fewest elements of its own before the shared one.
-    shared = (lists.groupBy("key").agg(F.min(F.struct("place", "set_id", "size")).alias("centre"),
-                                       F.min("set_id").alias("first"), F.max("set_id").alias("last"))
-              .where("first <> last").select("key", "centre"))
-    members = write_table(lists.join(shared, "key").distinct(), run_dir(spark, "near-copy-members"))
+    shared = (lists.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
+              .where("first <> last").select("key"))
+    shared = write_table(shared, run_dir(spark, "near-copy-keys"))
+    met = rows_with(lists, shared, "key").distinct().select(
+        "key", "set_id", "size", F.min("place").over(Window.partitionBy("set_id")).alias("first"))
+    met = write_table(met, run_dir(spark, "near-copy-meetings"))
+    # A list's centre has the fewest elements that no other set has.
+    centres = met.groupBy("key").agg(F.min(F.struct("first", "set_id", "size")).alias("centre"))
+    members = write_table(met.join(centres, "key"), run_dir(spark, "near-copy-members"))
+    # Pairs that meet too rarely are left to the second round, which counts all their meetings.
     pairs = (members.alias("m").where("m.set_id <> m.centre.set_id").where(_can_link(percent, "m", "m.centre"))
-             .select(F.least("set_id", "centre.set_id").alias("a"), F.greatest("set_id", "centre.set_id").alias("b")))
-    links = _verified(docs, write_table(pairs.distinct(), run_dir(spark, "near-copy-pairs")), nodes, words, percent)
+             .groupBy(F.least("set_id", "centre.set_id").alias("a"), F.greatest("set_id", "centre.set_id").alias("b"))
+             .agg(F.count(F.lit(1)).alias("meetings"),
+                  F.first(F.expr(_least_meetings(percent, boundary, "m", "m.centre"))).alias("needed"))
+             .where("4 * meetings >= needed").select("a", "b"))
+    links = _verified(docs, write_table(pairs, run_dir(spark, "near-copy-pairs")), nodes, words, percent)
 
     classes = connected_components(links.select(F.col("a").alias("node"), F.col("b").alias("other")))
     labels = write_table(classes.select(F.col("node").alias("set_id"), F.col("component").alias("class")),
@@ -223,12 +239,15 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
                 .join(labels.select(F.col("set_id").alias("centre_id"), F.col("class").alias("centre_class")),
                       F.col("centre.set_id") == F.col("centre_id"), "left")
                 .withColumn("outside", F.col("class") != F.coalesce("centre_class", "centre.set_id"))
-                .select("key", "set_id", "size", "place", "class", "outside"))
+                .select("key", "set_id", "size", "first", "class", "outside"))
     labelled = write_table(labelled, run_dir(spark, "near-copy-labelled"))
     rest = (labelled.where("outside").alias("x").join(labelled.alias("y"), "key")
             .where("x.class <> y.class AND (NOT y.outside OR x.set_id < y.set_id)").where(_can_link(percent, "x", "y"))
-            .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")))
-    more = _verified(docs, write_table(rest.distinct(), run_dir(spark, "near-copy-pairs")), nodes, words, percent)
+            .groupBy(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
+            .agg(F.count(F.lit(1)).alias("meetings"),
+                 F.first(F.expr(_least_meetings(percent, boundary, "x", "y"))).alias("needed"))
+            .where("meetings >= needed").select("a", "b"))
+    more = _verified(docs, write_table(rest, run_dir(spark, "near-copy-pairs")), nodes, words, percent)
 
     a, b = (nodes.select(F.col("set_id").alias(side), F.col("node").alias(name)) for side, name in (("a", "node"), ("b", "other")))
     found = connected_components(links.unionByName(more).join(a, "a").join(b, "b").select("node", "other"))

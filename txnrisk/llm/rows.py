@@ -14,29 +14,29 @@ _FILTER_BITS = 1 << 24
 _BITMAP_BITS = 1 << 15  # of one binary value, as Spark's bitmap functions use
 
 
-def _marked(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` with a boolean column that is false where ``doc_id`` is surely not among ``ids``."""
+def _marked(docs: DataFrame, ids: DataFrame, by: str) -> tuple[DataFrame, str]:
+    """``docs`` with a boolean column that is false where ``by`` is surely not among ``ids``."""
     mark = next(name for n in range(len(docs.columns) + 1) if (name := f"_may_be_listed{n}") not in docs.columns)
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(_FILTER_BITS))
+    place = F.pmod(F.xxhash64(by), F.lit(_FILTER_BITS))
     bitmaps = (ids.select((place / _BITMAP_BITS).cast("int").alias(f"{mark}_map"), (place % _BITMAP_BITS).alias("bit"))
                .groupBy(f"{mark}_map").agg(F.expr("bitmap_construct_agg(bit)").alias(f"{mark}_bits")))
     byte = F.substring(F.col(f"{mark}_bits"), (place % _BITMAP_BITS / 8).cast("int") + 1, F.lit(1))
     is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (place % 8).cast("int")) == 1
     return (docs.withColumn(f"{mark}_map", (place / _BITMAP_BITS).cast("int"))
             .join(F.broadcast(bitmaps), f"{mark}_map", "left")
-            .withColumn(mark, F.coalesce(is_set, F.lit(False)) & F.col("doc_id").isNotNull())
+            .withColumn(mark, F.coalesce(is_set, F.lit(False)) & F.col(by).isNotNull())
             .drop(f"{mark}_map", f"{mark}_bits"), mark)
 
 
-def rows_with(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` occurs in ``ids``; each once, however often it is listed."""
-    marked, mark = _marked(docs, ids)
-    return marked.where(mark).select(*docs.columns).join(ids.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+def rows_with(docs: DataFrame, ids: DataFrame, by: str = "doc_id") -> DataFrame:
+    """Rows of ``docs`` whose ``by`` occurs in ``ids``; each once, however often it is listed."""
+    marked, mark = _marked(docs, ids, by)
+    return marked.where(mark).select(*docs.columns).join(ids.select(by), by, "left_semi").select(*docs.columns)
 
 
 def rows_without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose ``doc_id`` doesn't occur in ``ids``; rows without an id stay."""
-    marked, mark = _marked(docs, ids)
+    marked, mark = _marked(docs, ids, "doc_id")
     listed = marked.where(mark).select(*docs.columns)
     return marked.where(~F.col(mark)).select(*docs.columns).union(
         listed.join(ids.select("doc_id"), "doc_id", "left_anti").select(*docs.columns))
