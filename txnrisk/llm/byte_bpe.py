@@ -25,6 +25,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.llm.rows import map_batches
 from txnrisk.llm.shingles import small_batches, text_blocks, text_buffer
 
 #: How byte-level BPE splits text before merging.
@@ -33,6 +34,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 CHUNK_BYTES, LEAST_BYTES = 1024, 128
 #: The dictionary of shared chunks holds at most so many, each of at most so many bytes.
 DICTIONARY_CHUNKS, DICTIONARY_CHUNK_BYTES = 4096, 4096
+#: Short pieces whose token counts a task remembers; others are encoded each time.
+_KNOWN_PIECES = 400_000
 _WINDOW_STEPS = 4  # the rolling hash covers 2 ** 4 bytes
 _GEAR = np.random.default_rng(20_031).integers(0, 2**32, 256, dtype=np.uint32)
 _SPACES = np.array([byte in (9, 10, 11, 12, 13, 28, 29, 30, 31, 32) for byte in range(256)])
@@ -124,7 +127,7 @@ def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def shared_chunks(docs: DataFrame, tokenizer: str) -> dict[bytes, bytes]:
     """The chunks that save most when encoded once, with their token ids."""
-    counted = docs.select("text").mapInArrow(_count_chunks, "digest binary, uses long, chunk binary")
+    counted = map_batches(docs.select("text"), _count_chunks, "digest binary, uses long, chunk binary")
     summed = counted.groupBy("digest").agg(F.sum("uses").alias("uses"), F.first("chunk").alias("chunk"))
     best = summed.orderBy((F.col("uses") * F.length("chunk")).desc(), "digest").limit(DICTIONARY_CHUNKS).select("chunk")
 
@@ -187,7 +190,7 @@ def _with_tokens(docs: DataFrame, tokenizer_path: str | None, row, schema: str)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], names=names)
 
-    return docs.select("doc_id", "text").mapInArrow(encode, schema)
+    return map_batches(docs.select("doc_id", "text"), encode, schema)
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -212,7 +215,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
                     size = known.get(piece)
                     if size is None:
                         size = len(encode_piece(piece, encoder)) // 4
-                        if len(piece) <= 32 and len(known) < 1_000_000:
+                        if len(piece) <= 32 and len(known) < _KNOWN_PIECES:
                             known[piece] = size
                     lengths.append(size)
                 sums = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -222,4 +225,4 @@ def token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
                 [batch.column("doc_id"), pa.array(np.concatenate(totals) if totals else [], pa.int64())],
                 names=["doc_id", "n_tokens"])
 
-    return docs.select("doc_id", "text").mapInArrow(count, "doc_id long, n_tokens long")
+    return map_batches(docs.select("doc_id", "text"), count, "doc_id long, n_tokens long")

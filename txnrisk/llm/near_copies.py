@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.llm.rows import rows_with
+from txnrisk.llm.rows import map_batches, rows_with
 from txnrisk.llm.shingles import mix, shingle_sets, small_batches
 from txnrisk.operators.graph import connected_components
 from txnrisk.sources.storage import run_dir, write_table
@@ -183,12 +183,12 @@ def _verified(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, words: int, p
     spark = docs.sparkSession
     named = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
     needed = named.join(nodes, "set_id").select(F.col("node").alias("doc_id"))
-    sets = write_table(rows_with(docs.select("doc_id", "text"), needed).select("text").mapInArrow(_sets(words), "set_id long, elements binary"),
-                       run_dir(spark, "near-copy-sets"))
+    sets = write_table(map_batches(rows_with(docs.select("doc_id", "text"), needed).select("text"), _sets(words),
+                                   "set_id long, elements binary"), run_dir(spark, "near-copy-sets"))
     a = sets.select(F.col("set_id").alias("a"), F.col("elements").alias("elements_a"))
     b = sets.select(F.col("set_id").alias("b"), F.col("elements").alias("elements_b"))
-    return write_table(pairs.join(a, "a").join(b, "b").select("a", "b", "elements_a", "elements_b")
-                       .mapInArrow(_compare(percent), "a long, b long").distinct(), run_dir(spark, "near-copy-links"))
+    return write_table(map_batches(pairs.join(a, "a").join(b, "b").select("a", "b", "elements_a", "elements_b"),
+                                   _compare(percent), "a long, b long").distinct(), run_dir(spark, "near-copy-links"))
 
 
 def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -200,7 +200,7 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     one shingle. Null texts and texts without words link with nothing. Other columns are ignored.
     """
     spark = docs.sparkSession
-    read = write_table(docs.select("doc_id", "text").mapInArrow(_summaries(words), _SETS_SCHEMA),
+    read = write_table(map_batches(docs.select("doc_id", "text"), _summaries(words), _SETS_SCHEMA),
                        run_dir(spark, "near-copy-summaries"))
     texts = read.where("size IS NOT NULL").select("doc_id", "set_id", "size")
     frequent = read.where("uses IS NOT NULL").groupBy("shingle").agg(F.sum("uses").alias("uses"))
@@ -212,7 +212,7 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     nodes = write_table(texts.where("size > 0").groupBy("set_id").agg(F.min("doc_id").alias("node")),
                         run_dir(spark, "near-copy-nodes"))
 
-    lists = write_table(docs.select("text").mapInArrow(_listings(words, percent, boundary, common), _LISTS_SCHEMA),
+    lists = write_table(map_batches(docs.select("text"), _listings(words, percent, boundary, common), _LISTS_SCHEMA),
                         run_dir(spark, "near-copy-lists"))
     shared = (lists.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
               .where("first <> last").select("key"))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.html_tree import BLOCKS, Node, parse
+from txnrisk.llm.rows import map_batches
 from txnrisk.llm.shingles import small_batches
 from txnrisk.sources.storage import run_dir, write_table
 
@@ -182,8 +183,8 @@ def repeated_parts(pages: DataFrame) -> DataFrame:
     Copies of one article count once, so an article that a site carries under many addresses
     isn't taken for furniture. Pages are combined per task before the shuffle.
     """
-    parts = pages.select(host_of(F.col("url")).alias("host"), "html").mapInArrow(
-        _list_parts, "host string, article long, part long")
+    parts = map_batches(
+        pages.select(host_of(F.col("url")).alias("host"), "html"), _list_parts, "host string, article long, part long")
     spread = parts.distinct().groupBy("host", "part").agg(F.count(F.lit(1)).alias("articles"))
     spread = write_table(spread.where(F.col("articles") >= LEAST_ARTICLES), run_dir(pages.sparkSession, "site-parts"))
     hosts = spread.where("part = 0").select("host", F.col("articles").alias("all_articles"))
@@ -210,5 +211,5 @@ def extract_text(pages: DataFrame) -> DataFrame:
     spark = pages.sparkSession
     repeated = write_table(repeated_parts(pages), run_dir(spark, "site-templates"))
     hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    return (hosted.join(repeated, "host", "left").select("page_id", "url", "html", "parts")
-            .mapInArrow(_extract, "page_id long, url string, text string, n_chars long"))
+    return map_batches(hosted.join(repeated, "host", "left").select("page_id", "url", "html", "parts"), _extract,
+                       "page_id long, url string, text string, n_chars long")

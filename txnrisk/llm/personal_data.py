@@ -17,6 +17,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from txnrisk.llm.rows import map_batches
 from txnrisk.llm.shingles import small_batches
 
 KINDS = ("email", "ip", "card", "phone")
@@ -183,8 +184,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     empty: no finds, an empty list. Every row, repeated or not, gives one result row.
     """
     counts = ", ".join(f"n_{kind} long" for kind in KINDS)
-    return docs.select("doc_id", "text").mapInArrow(
-        _scan, f"doc_id long, {counts}, base_sha256 string, spans string, n_disguised long")
+    return map_batches(
+        docs.select("doc_id", "text"), _scan, f"doc_id long, {counts}, base_sha256 string, spans string, n_disguised long")
 
 
 def mask(text: str) -> str:
@@ -207,4 +208,4 @@ def _masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with all its columns and rows, and identifiers in ``text`` masked. Nulls stay null."""
-    return docs.mapInArrow(_masked, docs.schema)
+    return map_batches(docs, _masked, docs.schema)

@@ -1,4 +1,4 @@
-"""Pick or drop rows by id without shuffling their texts.
+"""Pick or drop rows by id without shuffling their texts, and hand rows to Python in bounded batches.
 
 The ids are first put into a bitmap of fixed size, which every task gets. Most rows are
 decided by it at once. Only rows whose bit is set, rightly or by chance, go on to an exact
@@ -7,13 +7,29 @@ join. With more ids than bits the bitmap decides less and the join more; results
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Spark's setting for the size of a batch that goes to a Python task, and the size used where it is unset.
+_BATCH_BYTES_KEY, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 _FILTER_BITS = 1 << 24
 _BITMAP_BITS = 1 << 15  # of one binary value, as Spark's bitmap functions use
 
 
+def map_batches(rows: DataFrame, function: Callable, schema) -> DataFrame:
+    """``rows.mapInArrow(function, schema)`` with batches of about 8 MB, to bound the memory of executors.
+
+    Spark has no such setting for one call, so the session keeps it. A size that the session
+    has already set stays as it is.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(_BATCH_BYTES_KEY, None) is None:
+        conf.set(_BATCH_BYTES_KEY, _BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
 def _marked(docs: DataFrame, ids: DataFrame, by: str) -> tuple[DataFrame, str]:
     """``docs`` with a boolean column that is false where ``by`` is surely not among ``ids``."""
     mark = next(name for n in range(len(docs.columns) + 1) if (name := f"_may_be_listed{n}") not in docs.columns)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.llm.rows import map_batches
 from txnrisk.llm.shingles import LETTERS, small_batches, text_blocks, text_buffer, word_hashes
 from txnrisk.sources.storage import run_dir, write_table
 
@@ -110,7 +111,7 @@ def train(docs: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXIC,
               .unionByName(docs.where(place < max_unlabelled / total).select("doc_id", F.lit(False).alias("positive"))))
     examples = write_table(chosen, run_dir(spark, "toxicity-examples"))
     texts = docs.select("doc_id", "text").join(F.broadcast(examples.select("doc_id").distinct()), "doc_id")
-    words = texts.mapInArrow(_distinct_words, _WORDS_SCHEMA)
+    words = map_batches(texts, _distinct_words, _WORDS_SCHEMA)
     own = F.array(F.pmod(F.xxhash64(F.lit("bag"), "doc_id"), F.lit(classifiers)))
     every = F.array([F.lit(bag).cast("long") for bag in range(classifiers)])
     bagged = examples.join(words, "doc_id").withColumn("bag", F.explode(F.when(F.col("positive"), every).otherwise(own)))
@@ -169,7 +170,7 @@ def score(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
                 [batch.column("doc_id"), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))],
                 names=["doc_id", "score", "predicted"])
 
-    return docs.select("doc_id", "text").mapInArrow(score_batches, "doc_id long, score double, predicted int")
+    return map_batches(docs.select("doc_id", "text"), score_batches, "doc_id long, score double, predicted int")
 
 
 def without_toxic(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
@@ -180,4 +181,4 @@ def without_toxic(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
         for batch in small_batches(batches):
             yield batch.filter(pa.array(scorer(batch.column("text")) < 0.5))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return map_batches(docs, keep, docs.schema)

@@ -18,6 +18,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
+from txnrisk.llm.rows import map_batches
 from txnrisk.llm.shingles import small_batches
 
 #: Stands for a space; every word begins with it.
@@ -125,4 +126,4 @@ def count_tokens(docs: DataFrame, vocabulary: Mapping[str, float]) -> DataFrame:
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(scores, pa.float64())],
                 names=["doc_id", "n_tokens", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(count, "doc_id long, n_tokens long, score double")
+    return map_batches(docs.select("doc_id", "text"), count, "doc_id long, n_tokens long, score double")
