@@ -93,13 +93,13 @@ _REWRITES = re.compile(
     r"(?P<at>(?<=[\w.%+-])[ ]?[(\[{<][ ]?(?:at|@|arroba)[ ]?[)\]}>][ ]?(?=\w)"
     r"|(?<=[\w.%+-])[ ]at[ ](?=[\w-]{1,63}[ ]?[(\[{<]?[ ]?dot\b))"
     r"|(?P<dot>(?<=[\w-])[ ]?[(\[{<][ ]?(?:dot|punkt|point|punto|\.)[ ]?[)\]}>][ ]?(?=\w)|(?<=[\w-])[ ]dot[ ](?=\w))"
-    # a run of digits in which at least one is a word, such as "five 5 five"
-    rf"|(?P<digits>(?<!\w)(?:plus[ ])?(?:{_WORD})(?:[ -](?:{_WORD}|dot|[0-9]+))+(?!\w))"
+    # a run of digits in which at least one is a word, such as "five 5 five", or one word after a digit
+    rf"|(?P<digits>(?<!\w)(?:plus[ ])?(?:{_WORD})(?:[ -](?:{_WORD}|dot|[0-9]+))+(?!\w)|(?<=[0-9][ -])(?:{_WORD})(?!\w))"
     r"|(?P<hidden>[­​-‍⁠﻿])", re.IGNORECASE)
 _BRACKETED = re.compile(r"[(\[{<] ?(?:at|@|arroba|dot|punkt|point|punto|\.) ?[)\]}>]")
 _FOREIGN = re.compile(r"[­​-‍⁠﻿！-～Ͱ-ԯ]")
-#: "un" is left out: it is far more often an article.
-_TELLING_WORDS = frozenset(_DIGIT_WORDS) - {"un"}
+# A digit word beside a digit or another digit word, in lower-case text; word ends are left to _REWRITES.
+_SPELLED = re.compile(rf"(?:{_WORD})[ -](?:[0-9]|{_WORD})|[0-9][ -](?:{_WORD})")
 
 
 def may_hide_data(text: str) -> bool:
@@ -107,8 +107,7 @@ def may_hide_data(text: str) -> bool:
     if not text.isascii() and _FOREIGN.search(text):
         return True
     lower = text.lower()
-    return (" dot " in lower or _BRACKETED.search(lower) is not None
-            or sum(map(_TELLING_WORDS.__contains__, lower.replace("-", " ").split())) > 1)
+    return " dot " in lower or _BRACKETED.search(lower) is not None or _SPELLED.search(lower) is not None
 
 
 def _rewritten(match: re.Match) -> str:
