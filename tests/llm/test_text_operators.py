@@ -142,6 +142,7 @@ def test_plain_identifiers_match_simple_patterns():
     ("write jane.doe (at) example (dot) com now", "write [email] now"),
     ("call plus one two two five 5 five 0 one four two", "call [phone]"),
     ("card four 111 1111 1111 1111", "card [card]"), ("4111-1111-1111-111-one", "[card]"), ("+49 30 five 123456", "[phone]"),
+    ("to jаne@example.com", "to [email]"), ("jane@example.cоm.", "[email]."), ("+1 555 123 4567 one more time", "[phone] one more time"),
     ("аdmin@exаmple.com", "[email]"), ("card 4111 1111 1111 1111.", "card [card]."), ("meet at noon dot", "meet at noon dot")])
 def test_disguised_identifiers_are_masked_in_place(text, masked):
     assert personal_data.mask(text) == masked

@@ -132,8 +132,16 @@ def normalise(text: str) -> tuple[str, list[tuple[int, int, bool]]]:
     return "".join(parts), pieces
 
 
+def _adds_nothing(text: str, found: Span, plain: Span) -> bool:
+    """Whether a plain identifier holds all of a find, or all but a digit word beside it, as in "+1 555 123 4567 one more time"."""
+    if plain.end <= found.start or found.end <= plain.start:
+        return False
+    beside = text[found.start:plain.start] + text[plain.end:found.end]
+    return beside.strip(" -").lower() in _DIGIT_WORDS if beside else plain.kind == found.kind
+
+
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
-    """Identifiers that show only after normalising, as spans of ``text`` that overlap no plain one."""
+    """Identifiers that show whole only after normalising, as spans of ``text``. They may overlap plain ones."""
     if not may_hide_data(text):
         return []
     clean, pieces = normalise(text)
@@ -146,8 +154,9 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
         # a rewritten piece is taken whole, since its characters have no places of their own
         begin = pieces[first][1] + (0 if pieces[first][2] else start - pieces[first][0])
         after = pieces[last + 1][1] if pieces[last][2] else pieces[last][1] + end - pieces[last][0]
-        if text[begin:after] != clean[start:end] and all(after <= p.start or p.end <= begin for p in plain):
-            found.append(Span(begin, kind, after))
+        span = Span(begin, kind, after)
+        if text[begin:after] != clean[start:end] and not any(_adds_nothing(text, span, p) for p in plain):
+            found.append(span)
     return found
 
 
