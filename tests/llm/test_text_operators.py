@@ -174,6 +174,16 @@ def test_article_without_furniture():
     assert page_text.main_text(html) == "T < t\nabc d\ne\nx\ny"
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ("<form><nav>menu</nav><article><p>The whole story</article></form>", "The whole story"),
+    ("<form><div>The whole story</div><div class=related><article>Next</article><article>Last</article></div></form>", "The whole story"),
+    ("<div class='with-sidebar'><div>The whole story</div><div class=sidebar>Links</div></div>", "The whole story"),
+    ("<div>A long list of places to go</div><div class='with-sidebar'><main>Story</main></div>", "A long list of places to go\nStory"),
+    ("<div>Story</div><section id=comments><p>A comment longer than the story</section>", "Story")])
+def test_wrappers_marked_as_furniture_keep_the_article(html, text):
+    assert page_text.main_text(html) == text
+
+
 def test_licences_named_and_quoted(spark):
     texts = ["Under the MIT License. Apache-license; mit LICENSE", "The GNU General Public License, version 3.",
              "Redistribution and use in source and binary forms, with or without modification, are permitted provided that", "license"]

@@ -70,8 +70,51 @@ def part_hash(node: Node) -> int:
     return int.from_bytes(state.digest(), "little", signed=True)
 
 
-def main_element(root: Node) -> Node:
-    """The article: the longest ``article`` element outside furniture, else ``main``, else the page."""
+def _may_wrap(node: Node) -> bool:
+    """Whether an element marked as furniture may still stand around the article: a form, or one marked by its names only."""
+    return node.tag == "form" or (node.tag not in _FURNITURE_TAGS and node.role not in _FURNITURE_ROLES)
+
+
+def wrappers(root: Node) -> tuple[set[int], set[int]]:
+    """Elements marked as furniture that hold the page's text all the same, by ``id``.
+
+    First those with most of the text, such as a form around the whole page. Reader comments don't
+    count as such. Then those with a ``main`` or a single ``article`` element; several are a list of teasers.
+    """
+    nodes, above, lengths, articles, marked = [root], [0], [0], [0], []
+    for at, node in enumerate(nodes):  # grows on the way
+        for child in node.children:
+            if isinstance(child, str):
+                lengths[at] += len(child)
+                continue
+            furniture = is_furniture(child, False)
+            if furniture and not _may_wrap(child):
+                continue
+            if furniture:
+                marked.append(len(nodes))
+            nodes.append(child)
+            above.append(at)
+            lengths.append(0)
+            articles.append(0)
+            if child.tag in ("article", "main") and not furniture:
+                articles[-1] = -1
+    if not marked:
+        return set(), set()
+    for at in range(len(nodes) - 1, 0, -1):
+        lengths[above[at]] += lengths[at]
+        if articles[above[at]] >= 0:  # what an article holds doesn't count again
+            articles[above[at]] += abs(articles[at])
+    most = {id(nodes[at]) for at in marked if 2 * lengths[at] > lengths[0] and not any(
+        _PERSISTENT_NAMES.intersection(_NAME_WORDS.findall(name)) for name in nodes[at].names)}
+    return most, {id(nodes[at]) for at in marked if articles[at] == 1}
+
+
+def main_element(root: Node) -> tuple[Node, set[int]]:
+    """The article, and the marked elements in it that stay since they hold its text.
+
+    It is the longest ``article`` element outside furniture, else ``main``, else the page.
+    """
+    kept, around_articles = wrappers(root)
     found: dict[str, list[Node]] = {"article": [], "main": []}
     stack = [root]
     while stack:
@@ -79,11 +122,11 @@ def main_element(root: Node) -> Node:
         if node.tag in found:
             found[node.tag].append(node)
         if node.tag != "article":
-            stack += [c for c in node.children if isinstance(c, Node) and not is_furniture(c, False)]
+            stack += [c for c in node.children if isinstance(c, Node) and (id(c) in kept or not is_furniture(c, False))]
     for kind in ("article", "main"):
         if found[kind]:
-            return max(found[kind], key=_text_length) if len(found[kind]) > 1 else found[kind][0]
-    return root
+            return max(found[kind], key=_text_length) if len(found[kind]) > 1 else found[kind][0], kept
+    return root, kept | around_articles
 
 
 def _text_length(node: Node) -> int:
@@ -105,7 +148,7 @@ def _may_recur(node: Node, in_article: bool) -> bool:
 def site_parts(html: str) -> tuple[int, set[int]]:
     """A hash that tells the page's article from others, and the hashes of parts that may be the site's."""
     root = parse(html)
-    top = main_element(root)
+    top, kept = main_element(root)
     in_article = top.tag == "article"
     heading, parts, stack = "", set(), [top]
     titles = [root]
@@ -117,7 +160,7 @@ def site_parts(html: str) -> tuple[int, set[int]]:
     while stack:
         node = stack.pop()
         for child in node.children:
-            if isinstance(child, Node) and not is_furniture(child, in_article):
+            if isinstance(child, Node) and (id(child) in kept or not is_furniture(child, in_article)):
                 if _may_recur(child, in_article):
                     parts.add(part_hash(child))
                 stack.append(child)
@@ -127,7 +170,8 @@ def site_parts(html: str) -> tuple[int, set[int]]:
 
 def main_text(html: str, repeated: frozenset[int] = frozenset()) -> str:
     """The article's text: one line per block, in page order, without furniture and repeated parts."""
-    top = main_element(parse(html))
+    root = parse(html)
+    top, kept = main_element(root)
     in_article = top.tag == "article"
     lines: list[str] = []
     pieces: list[str] = []
@@ -146,7 +190,7 @@ def main_text(html: str, repeated: frozenset[int] = frozenset()) -> str:
             pieces.append(item)
         elif item.tag in ("br", "wbr"):
             pieces.append(" " if item.tag == "br" else "")
-        elif item is not top and (is_furniture(item, in_article) or (
+        elif item is not top and ((id(item) not in kept and is_furniture(item, in_article)) or (
                 repeated and _may_recur(item, in_article) and part_hash(item) in repeated)):
             if item.tag in BLOCKS:
                 end_line()
