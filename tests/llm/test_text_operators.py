@@ -168,6 +168,15 @@ def test_pages_lose_what_their_site_repeats(spark):
     assert texts[3] == "story 3\nA & 3" and texts[98] == texts[99] == "" and texts[25] == "one story"
 
 
+def test_notices_and_menus_go_whatever_the_title(spark):
+    words = "ash birch cedar elm fir hazel larch maple oak pine".split()
+    pages = [(i, f"http://n.example/{i}", f"<title>Trees</title><article><h1>{w}</h1><p>About the {w}<p>We sell no seeds</article>")
+             for i, w in enumerate(words)]
+    pages += [(i + 10, f"http://m.example/{i}", f"<title>Trees</title><div>Home Shop</div><div>About the {w}</div>") for i, w in enumerate(words)]
+    texts = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert texts == {i: f"{w}\nAbout the {w}" for i, w in enumerate(words)} | {i + 10: f"About the {w}" for i, w in enumerate(words)}
+
+
 def test_article_without_furniture():
     html = ("<body><header>H</header><div class='cookie-notice'>c</div><article><header><h1>T &lt; t</h1></header><p>a<b>b</b>c <br>d"
             "<p>e<ul><li>x<li>y</ul><aside>no</aside><script>var t='</p>'</script><section id=comments><p>hi</section></article><footer>f")

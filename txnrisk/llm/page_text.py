@@ -25,6 +25,8 @@ from txnrisk.sources.storage import run_dir, write_table
 LEAST_ARTICLES = 4
 #: ... and on at least this share of them.
 LEAST_SHARE = 0.2
+#: The share for paragraphs, headings and the like inside an article, which may rightly recur now and then.
+LEAST_PROSE_SHARE = 0.5
 
 _FURNITURE_TAGS = frozenset("""aside button canvas datalist dialog footer form head iframe input menu nav noframes noscript
 object script select style svg template textarea title audio video""".split())
@@ -36,7 +38,7 @@ popup promo promoted promotion related replies respond share sharing sidebar sig
 subscription toolbar widget""".split())
 _ARTICLE_NAMES = frozenset("article body content entry main post story text title".split())
 _PERSISTENT_NAMES = frozenset("comment comments disqus replies respond".split())
-#: Parts that hold an author's text. In an article they stay however often they recur.
+#: Parts that hold an author's text. In an article they go only if they recur on most others.
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption".split())
 _NAME_WORDS = re.compile(r"[a-z]+")
 
@@ -54,8 +56,8 @@ def is_furniture(node: Node, in_article: bool) -> bool:
     return False
 
 
-def part_hash(node: Node) -> int:
-    """A 64-bit hash of an element's tags and text; white space and attributes don't count."""
+def part_hash(node: Node, in_article: bool) -> int:
+    """A 64-bit hash of an element's tags and text, odd for prose in an article; white space and attributes don't count."""
     state = blake2b(digest_size=8)
     stack: list = [node]
     while stack:
@@ -67,7 +69,7 @@ def part_hash(node: Node) -> int:
         else:
             state.update(f"<{item.tag}>".encode("utf-8", "replace"))
             stack += [None, *reversed(item.children)]
-    return int.from_bytes(state.digest(), "little", signed=True)
+    return int.from_bytes(state.digest(), "little", signed=True) & ~1 | (in_article and node.tag in _PROSE)
 
 
 def _may_wrap(node: Node) -> bool:
@@ -140,38 +142,32 @@ def _text_length(node: Node) -> int:
     return total
 
 
-def _may_recur(node: Node, in_article: bool) -> bool:
-    return node.tag in BLOCKS and node.tag not in ("html", "body", "main", "article") and not (
-        in_article and node.tag in _PROSE)
+def _may_recur(node: Node) -> bool:
+    return node.tag in BLOCKS and node.tag not in ("html", "body", "main", "article")
 
 
 def site_parts(html: str) -> tuple[int, set[int]]:
     """A hash that tells the page's article from others, and the hashes of parts that may be the site's."""
-    root = parse(html)
-    top, kept = main_element(root)
+    top, kept = main_element(parse(html))
     in_article = top.tag == "article"
-    heading, parts, stack = "", set(), [top]
-    titles = [root]
-    while titles and not heading:
-        node = titles.pop()
-        if node.tag in ("title", "h1"):
-            heading = " ".join(c for c in node.children if isinstance(c, str)).strip()
-        titles += [c for c in reversed(node.children) if isinstance(c, Node)]
+    parts, stack = set(), [top]
     while stack:
         node = stack.pop()
         for child in node.children:
             if isinstance(child, Node) and (id(child) in kept or not is_furniture(child, in_article)):
-                if _may_recur(child, in_article):
-                    parts.add(part_hash(child))
+                if _may_recur(child):
+                    parts.add(part_hash(child, in_article))
                 stack.append(child)
-    own = blake2b((heading or html).encode("utf-8", "replace"), digest_size=8).digest()
+    own = blake2b(_text_of(top, kept).encode("utf-8", "replace"), digest_size=8).digest()
     return int.from_bytes(own, "little", signed=True), parts
 
 
 def main_text(html: str, repeated: frozenset[int] = frozenset()) -> str:
     """The article's text: one line per block, in page order, without furniture and repeated parts."""
-    root = parse(html)
-    top, kept = main_element(root)
+    return _text_of(*main_element(parse(html)), repeated)
+
+
+def _text_of(top: Node, kept: set[int], repeated: frozenset[int] = frozenset()) -> str:
     in_article = top.tag == "article"
     lines: list[str] = []
     pieces: list[str] = []
@@ -191,7 +187,7 @@ def main_text(html: str, repeated: frozenset[int] = frozenset()) -> str:
         elif item.tag in ("br", "wbr"):
             pieces.append(" " if item.tag == "br" else "")
         elif item is not top and ((id(item) not in kept and is_furniture(item, in_article)) or (
-                repeated and _may_recur(item, in_article) and part_hash(item) in repeated)):
+                repeated and _may_recur(item) and part_hash(item, in_article) in repeated)):
             if item.tag in BLOCKS:
                 end_line()
         elif item.tag in BLOCKS:
@@ -233,7 +229,7 @@ def repeated_parts(pages: DataFrame) -> DataFrame:
     spread = write_table(spread.where(F.col("articles") >= LEAST_ARTICLES), run_dir(pages.sparkSession, "site-parts"))
     hosts = spread.where("part = 0").select("host", F.col("articles").alias("all_articles"))
     return (spread.where("part <> 0").join(hosts, "host")
-            .where(F.col("articles") >= F.col("all_articles") * LEAST_SHARE)
+            .where(F.col("articles") >= F.col("all_articles") * F.when(F.col("part") % 2 == 0, LEAST_SHARE).otherwise(LEAST_PROSE_SHARE))
             .groupBy("host").agg(F.collect_list("part").alias("parts")))
 
 
