@@ -201,6 +201,15 @@ def test_licences_named_and_quoted(spark):
         (3, 2, 6, "apache,mit", "apache,mit"), (1, 2, 2, "gpl", "gpl,gpl-3.0"), (0, None, None, "", "bsd"), (0, None, None, "", "")]
 
 
+def test_standard_headers_and_short_forms_are_found(spark):
+    texts = {
+        "it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3": "gpl,gpl-3.0",
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc", "(CC BY 4.0)": "cc-by", "Creative Commons Attribution-ShareAlike 3.0": "cc-by-sa",
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0": "apache-2.0", "a driving licence, by 4": ""}
+    found = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in found} == dict(enumerate(texts.values()))
+
+
 def test_toxicity_on_held_out_documents(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored = queries.toxicity_scores(spark, tables).where("held_out").join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id")
