@@ -104,6 +104,13 @@ def test_tokens_equal_the_tokenizer_library(monkeypatch):
         assert byte_bpe.decode(ids, encoder) == text
 
 
+def test_very_long_white_space_is_encoded_whole():
+    path = byte_bpe.default_tokenizer()
+    expected, encoder = Tokenizer.from_file(path), byte_bpe.encoding(byte_bpe.read_tokenizer(path))
+    for text in ("a" + " " * 2_000_000 + "b", "a" + " \n" * 20_000, "\n" * 30_001 + "b<|endoftext|>", " " * 30_000 + "\x1cb"):
+        assert byte_bpe.encode_text(text, encoder, special=True) == expected.encode(text, add_special_tokens=False).ids
+
+
 def test_unigram_counts_follow_tie_rules():
     pieces = {"a": -1.0, "b": -1.0, "ab": -2.0, "aab": -3.0, "ba": -2.0, "▁": -1.0, "▁a": -2.0, "bb": -1.5}
     expected = Tokenizer(models.Unigram([("<unk>", 0.0), *pieces.items()], unk_id=0, byte_fallback=False))

@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from hashlib import blake2b, sha256
 
 import numpy as np
@@ -36,6 +37,8 @@ CHUNK_BYTES, LEAST_BYTES = 1024, 128
 DICTIONARY_CHUNKS, DICTIONARY_CHUNK_BYTES = 4096, 4096
 #: Short pieces whose token counts a task remembers; others are encoded each time.
 _KNOWN_PIECES = 400_000
+#: White space too long for the split pattern, which would run out of stack.
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 _WINDOW_STEPS = 4  # the rolling hash covers 2 ** 4 bytes
 _GEAR = np.random.default_rng(20_031).integers(0, 2**32, 256, dtype=np.uint32)
 _SPACES = np.array([byte in (9, 10, 11, 12, 13, 28, 29, 30, 31, 32) for byte in range(256)])
@@ -103,9 +106,22 @@ def pieces(texts: pa.Array) -> Iterator[list[bytes]]:
             yield [raw[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True) if b > a]
 
 
+def encode_text(text: str, encoder: tiktoken.Encoding, special: bool = False) -> list[int]:
+    """Token ids of a whole text. With ``special``, the name of a special token becomes that token."""
+    encode = partial(encoder.encode, allowed_special="all") if special else encoder.encode_ordinary
+    ids, done = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        # As the split pattern has it, the last white space before other text goes with that text.
+        end = run.end() - (run.end() < len(text))
+        ids += encode(text[done:run.start()])
+        ids += encoder._encode_single_piece(text[run.start():end])
+        done = end
+    return ids + encode(text[done:]) if ids else encode(text)
+
+
 def encode_piece(piece: bytes, encoder: tiktoken.Encoding) -> bytes:
     """Token ids as little-endian 32-bit integers."""
-    return np.asarray(encoder.encode(piece.decode("utf-8", "replace"), allowed_special="all"), dtype="<u4").tobytes()
+    return np.asarray(encode_text(piece.decode("utf-8", "replace"), encoder, special=True), dtype="<u4").tobytes()
 
 
 def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
