@@ -2,7 +2,7 @@
 
 Each takes ``(spark, tables_dir)`` and reads whole tables: ``documents`` (``doc_id``, ``text``),
 ``labels`` (``doc_id``, ``toxic``), ``pages`` (``page_id``, ``url``, ``html``) and ``embeddings``
-(``vec_id``, ``embedding``). Tokenizer files come from the folder that ``TOKENIZER_DIR`` names.
+(``vec_id``, ``embedding``, ``label``). Tokenizer files come from the folder that ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm import (byte_bpe, exact_copies, inner_products, licences, near_copies, packing, page_text, personal_data,
-                         toxicity, unigram_counts)
+                         token_alignment, toxicity, unigram_counts, vector_codes)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -78,3 +78,13 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which licences each document names or quotes."""
     return licences.scan_licences(_table(spark, tables_dir, "documents"))
+
+
+def compressed_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All vectors as 16-byte codes, with what each code loses."""
+    return vector_codes.compress_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, weighted by how common that is."""
+    return token_alignment.align_tokenizers(_table(spark, tables_dir, "documents"))
