@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from hashlib import sha256
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -73,6 +75,23 @@ def test_alignment_matches_every_token_followed(spark, monkeypatch, hash_pairs):
         (doc_id, *row) for doc_id, row in zip([*range(len(texts)), 5], _expected([*texts, texts[5]]), strict=True))
 
 
+def test_large_groups_link_all_their_tokens(monkeypatch):
+    known = token_alignment.tokenizers(byte_bpe.read_tokenizer(byte_bpe.default_tokenizer()), Path(token_alignment.default_pieces()).read_bytes())
+    texts = ["漢字 and 🙂🙂 emoji", "straße " * 9]
+    tokens = [(known.first.encode_ordinary(" " + text), known.second.encode(text)) for text in texts]
+    batch = pa.RecordBatch.from_arrays([pa.array([np.array(t[side], known.id_type).tobytes() for t in tokens], pa.binary()) for side in (0, 1)], names=["a", "b"])
+
+    def links():
+        found = Counter()
+        for pair, uses, document in zip(*(x.tolist() for x in token_alignment.Aligned(batch, known).links()), strict=True):
+            found[document, pair] += uses
+        return found
+
+    expected = links()
+    monkeypatch.setattr(token_alignment, "_LARGE_GROUP", 1)
+    assert links() == expected
+
+
 def test_no_documents(spark):
     assert token_alignment.align_tokenizers(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
@@ -80,4 +99,5 @@ def test_no_documents(spark):
 def test_hash_is_perfect_and_knows_its_keys():
     keys = np.random.default_rng(3).choice(1 << 40, 50_000, replace=False)
     made = token_alignment.PairHash(keys[:30_000])
-    assert sorted(made.slots(keys[:30_000])) == list(range(30_000)) and not len(made.slots(keys[30_000:]))
+    slots, known = made.look_up(keys)
+    assert sorted(slots[:30_000]) == list(range(30_000)) and known.tolist() == [True] * 30_000 + [False] * 20_000

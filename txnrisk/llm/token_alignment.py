@@ -1,9 +1,7 @@
 """How often tokens of two tokenizers stand for the same text, and each document's share of it.
 
-Both tokenizers split the same text. Where a token of each ends at the same byte, the text is
-cut into groups, and all tokens of one group are linked. Neither tokenizer joins text across a
-lone space, so texts are cut there first and each distinct word is encoded and aligned once
-per task.
+Both tokenizers encode every text once. Where a token of each ends at the same byte, the text
+is cut into groups, and all tokens of one group are linked.
 
 Every pair of linked ids gets a number of its own through a minimal perfect hash. Tasks then
 count documents into dense vectors, which are summed in a tree. The hash also holds the pairs,
@@ -15,31 +13,35 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache, reduce
 from hashlib import sha256
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.byte_bpe import default_tokenizer, encode_text, encoding, read_tokenizer, safe_places
+from txnrisk.llm.byte_bpe import default_tokenizer, encode_text, encoding, read_tokenizer
 from txnrisk.llm.rows import map_batches
-from txnrisk.llm.shingles import mix, small_batches, text_blocks, text_buffer
+from txnrisk.llm.shingles import mix, small_batches
 from txnrisk.sources.storage import run_dir, write_table
 
 #: Pairs in one perfect hash. More distinct pairs are counted and looked up one hash after the other.
 HASH_PAIRS = 4_000_000
 #: Counts that travel together, and vectors summed in one task of the tree.
 COUNT_BLOCK, FAN_IN = 65_536, 32
-#: A task forgets the words it knows once they number or weigh more than this.
-_KNOWN_WORDS, _KNOWN_BYTES = 300_000, 64 << 20
+#: Bytes of tokens that are aligned at once.
+_BLOCK_BYTES = 1 << 20
+#: Groups with more links than this are counted by distinct ids instead of link by link.
+_LARGE_GROUP = 4_096
 
+_TOKENS_SCHEMA = "doc_id long, a binary, b binary"
 _RESULT_SCHEMA = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
                   "groups_sha256 string")
 
@@ -49,90 +51,106 @@ def default_pieces() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-@lru_cache(maxsize=2)
-def _pieces(model: bytes) -> tuple[sentencepiece.SentencePieceProcessor, list[bytes]]:
-    """The second tokenizer and the bytes that each of its pieces stands for."""
-    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+class Tokenizers(NamedTuple):
+    """Both tokenizers, the bytes that each id stands for, and their lengths."""
+
+    first: tiktoken.Encoding
+    second: sentencepiece.SentencePieceProcessor
+    spelled: list[bytes]
+    lengths: tuple[np.ndarray, np.ndarray]
+    written: list[str]
+
+    @property
+    def id_type(self) -> str:
+        """How ids are stored."""
+        return "<u2" if max(map(len, self.lengths)) <= 1 << 16 else "<u4"
+
+
+@lru_cache(maxsize=1)
+def tokenizers(first: str, second: bytes) -> Tokenizers:
+    """Both tokenizers from their files' contents; built once per Python worker."""
+    encoder, processor = encoding(first), sentencepiece.SentencePieceProcessor(model_proto=second)
     names = (processor.id_to_piece(n) for n in range(processor.get_piece_size()))
-    return processor, [bytes([int(name[3:-1], 16)]) if processor.is_byte(n) else name.replace("▁", " ").encode()
-                       for n, name in enumerate(names)]
-
-
-def groups(a: list[int], b: list[int], bytes_a: Callable[[int], bytes], bytes_b: Callable[[int], bytes]) -> list[tuple]:
-    """Ids of both tokenizers between places where a token of each ends. Both sides spell the same bytes."""
-    found, first_a, first_b, at_b, end_a, end_b = [], 0, 0, 0, 0, 0
-    for at_a, token in enumerate(a, 1):
-        end_a += len(bytes_a(token))
-        while end_b < end_a:
-            end_b += len(bytes_b(b[at_b]))
-            at_b += 1
-        if end_a == end_b:
-            found.append((a[first_a:at_a], b[first_b:at_b]))
-            first_a, first_b = at_a, at_b
-    return found
-
-
-class Words:
-    """The words that a task has seen, each encoded and aligned once.
-
-    Per word: ``sizes`` (tokens of either side, groups and links; the first is -1 if the second
-    tokenizer doesn't spell the word's own bytes), ``texts`` (the groups as text) and ``links``
-    (distinct pairs of ids and how often they are linked). ``measure`` adds a value per word.
-    """
+    spelled = [bytes([int(name[3:-1], 16)]) if processor.is_byte(n) else name.replace("▁", " ").encode()
+               for n, name in enumerate(names)]
+    lengths = np.zeros(encoder.n_vocab, dtype=np.int64)
+    for n in range(encoder.n_vocab):
+        lengths[n] = len(encoder.decode_single_token_bytes(n))
+    written = [f"{n}{mark}" for count, marks in ((encoder.n_vocab, ",|"), (len(spelled), ",;")) for mark in marks for n in range(count)]
+    return Tokenizers(encoder, processor, spelled, (lengths, np.array([len(piece) for piece in spelled])), written)
+
+
+class Aligned:
+    """Tokens of some documents, each side in one array, cut into groups."""
+
+    def __init__(self, batch: pa.RecordBatch, known: Tokenizers):
+        self.known = known
+        sides, starts = [], []
+        for name in "ab":
+            column = [ids or b"" for ids in batch.column(name).to_pylist()]
+            sides.append(np.frombuffer(b"".join(column), dtype=known.id_type).astype(np.int64))
+            starts.append(np.cumsum([0, *map(len, column)]) // np.dtype(known.id_type).itemsize)
+        self.a, self.b = sides
+        self.starts_a, self.starts_b = starts
+        # Both sides of a document spell the same bytes, so documents end at common places.
+        ends_a, ends_b = (np.cumsum(lengths[ids]) for lengths, ids in zip(known.lengths, sides, strict=True))
+        at_a, at_b = (np.zeros(int(ends_a[-1]) + 1 if len(ends_a) else 1, dtype=bool) for _ in range(2))
+        at_a[ends_a], at_b[ends_b] = True, True
+        self.last_a, self.last_b = at_b[ends_a], at_a[ends_b]  # the last tokens of their groups
+        self.group_a, self.group_b = (np.cumsum(last) - last for last in (self.last_a, self.last_b))
+        self.edges_a, self.edges_b = (np.concatenate([[0], np.flatnonzero(last) + 1]) for last in (self.last_a, self.last_b))
+        self.groups_at = np.searchsorted(self.edges_a, self.starts_a)
+
+    def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Linked pairs of ids (the first one in the upper half), how often, and in which document."""
+        sizes_a, sizes_b = np.diff(self.edges_a), np.diff(self.edges_b)
+        large = sizes_a * sizes_b > _LARGE_GROUP
+        times = np.where(large, 0, sizes_b)[self.group_a]
+        a = np.repeat(np.arange(len(self.a)), times)
+        before = np.cumsum(times) - times
+        b = np.arange(len(a)) - before[a] + self.edges_b[self.group_a[a]]
+        pairs, uses, groups = [self.a[a] << 32 | self.b[b]], [np.ones(len(a), dtype=np.int64)], [self.group_a[a]]
+        for group in np.flatnonzero(large).tolist():
+            ids_a, uses_a = np.unique(self.a[self.edges_a[group]:self.edges_a[group + 1]], return_counts=True)
+            ids_b, uses_b = np.unique(self.b[self.edges_b[group]:self.edges_b[group + 1]], return_counts=True)
+            pairs.append((ids_a[:, None] << 32 | ids_b).ravel())
+            uses.append((uses_a[:, None] * uses_b).ravel())
+            groups.append(np.full(len(pairs[-1]), group))
+        documents = np.searchsorted(self.groups_at, np.concatenate(groups), side="right") - 1
+        return np.concatenate(pairs), np.concatenate(uses), documents
+
+    def digests(self) -> list[str]:
+        """Per document, the digest of its groups' ids; empty without tokens."""
+        count_a, count_b = map(len, self.known.lengths)
+        order = np.zeros(len(self.a) + len(self.b), dtype=np.int64)
+        order[np.arange(len(self.a)) + self.edges_b[self.group_a]] = self.a + count_a * self.last_a
+        order[np.arange(len(self.b)) + self.edges_a[self.group_b + 1]] = self.b + count_b * self.last_b + 2 * count_a
+        written, at = self.known.written, self.starts_a + self.starts_b
+        return [sha256("".join([written[n] for n in order[first:after].tolist()])[:-1].encode()).hexdigest() if after > first else ""
+                for first, after in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
+
+
+def _encode(sent: Broadcast):
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = tokenizers(*sent.value)
+        for batch in small_batches(batches):
+            sides: tuple[list, list] = [], []
+            for text in batch.column("text").to_pylist():
+                a = b = None
+                if text:
+                    ids = known.second.encode(text)
+                    if b"".join([known.spelled[n] for n in ids]) == f" {text}".encode():
+                        a, b = (np.array(x, dtype=known.id_type).tobytes() for x in (encode_text(f" {text}", known.first), ids))
+                sides[0].append(a)
+                sides[1].append(b)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), *(pa.array(side, pa.binary()) for side in sides)],
+                                             names=["doc_id", "a", "b"])
+    return encode
+
 
-    def __init__(self, tokenizer: str, model: bytes, measure: Callable):
-        self.encoder, (self.processor, self.spelled) = encoding(tokenizer), _pieces(model)
-        self.measure = measure
-        self.forget()
-
-    def forget(self) -> None:
-        self.numbers: dict[bytes, int] = {}
-        self.sizes, self.texts, self.measured = [], [], []
-        self.held = 0
-
-    def add(self, word: bytes) -> int:
-        """Number of a word that begins with a space."""
-        text = word.decode()
-        a = encode_text(text, self.encoder)
-        b = self.processor.encode(text[1:])
-        pairs: Counter[int] = Counter()
-        if b"".join([self.spelled[token] for token in b]) == word:
-            aligned = groups(a, b, self.encoder.decode_single_token_bytes, self.spelled.__getitem__)
-            for left, right in aligned:
-                right_uses = Counter(right).items()
-                for one, uses in Counter(left).items():
-                    for other, times in right_uses:
-                        pairs[one << 32 | other] += uses * times
-            self.sizes.append((len(a), len(b), len(aligned), pairs.total()))
-            self.texts.append(";".join([f"{','.join(map(str, left))}|{','.join(map(str, right))}" for left, right in aligned]))
-        else:
-            self.sizes.append((-1, 0, 0, 0))
-            self.texts.append("")
-        self.measured.append(self.measure(np.fromiter(pairs, np.int64, len(pairs)), np.fromiter(pairs.values(), np.int64, len(pairs))))
-        self.held += len(word) + len(self.texts[-1]) + 16 * len(pairs)
-        self.numbers[word] = len(self.numbers)
-        return self.numbers[word]
-
-    def of_texts(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The numbers of each text's words; valid until the next block of texts."""
-        for block in text_blocks(texts):
-            if len(self.numbers) > _KNOWN_WORDS or self.held > _KNOWN_BYTES:
-                self.forget()
-            block = block.cast(pa.large_string()).fill_null("")
-            empty, space = (pa.scalar(text, pa.large_string()) for text in ("", " "))
-            spaced = pc.if_else(pc.equal(block, empty), empty, pc.binary_join_element_wise(space, block, empty))
-            data, bounds = text_buffer(spaced)
-            raw, edges = data.tobytes(), np.union1d(safe_places(data), bounds)
-            known, places = self.numbers.get, edges.tolist()
-            numbers = [number if (number := known(word := raw[a:b])) is not None else self.add(word)
-                       for a, b in zip(places[:-1], places[1:], strict=True)]
-            numbers = np.array(numbers, dtype=np.int64)
-            at = np.searchsorted(edges, bounds)
-            yield from (numbers[a:b] for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True))
-
-    def spells(self, numbers: np.ndarray) -> bool:
-        """Whether both tokenizers spell all these words."""
-        return all(self.sizes[n][0] >= 0 for n in numbers.tolist())
+def _aligned(batches: Iterator[pa.RecordBatch], sent: Broadcast) -> Iterator[tuple[pa.RecordBatch, Aligned]]:
+    for batch in small_batches(batches, "a", _BLOCK_BYTES):
+        yield batch, Aligned(batch, tokenizers(*sent.value))
 
 
 class PairHash:
@@ -154,10 +172,8 @@ class PairHash:
         bits = np.concatenate([np.zeros(0, bool), *levels])
         self.bits = np.packbits(bits, bitorder="little").view(np.uint64)
         self.before = np.cumsum(np.concatenate([[0], np.bitwise_count(self.bits)]), dtype=np.int64)[:-1]
-        self.keys = np.zeros(0, dtype=np.int64)
-        stored = np.empty_like(keys)
-        stored[self._settled(keys)] = keys
-        self.keys = stored
+        self.keys = np.empty_like(keys)
+        self.keys[self._settled(keys)] = keys
 
     @staticmethod
     def _place(keys: np.ndarray, level: int, size: int) -> np.ndarray:
@@ -175,31 +191,23 @@ class PairHash:
             rest = rest[~here]
         return slots
 
-    def slots(self, keys: np.ndarray) -> np.ndarray:
-        """Slots of the keys, without those that the hash wasn't made for."""
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A slot for each key, and whether the slot really holds the key."""
         slots = self._settled(keys)
-        return slots[self.known(keys, slots)]
-
-    def known(self, keys: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        """Which keys are really the ones that their slots hold."""
-        return (slots >= 0) & (self.keys[slots] == keys) if len(self.keys) else np.zeros(len(keys), dtype=bool)
+        return slots, (slots >= 0) & (self.keys[slots] == keys) if len(self.keys) else np.zeros(len(keys), dtype=bool)
 
 
 def _distinct_pairs(sent: Broadcast):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: set[int] = set()
-        words = Words(*sent.value, lambda pairs, uses: pairs)
-        for batch in small_batches(batches):
-            for numbers in words.of_texts(batch.column("text")):
-                if words.spells(numbers):
-                    for n in set(numbers.tolist()):
-                        if len(words.measured[n]):
-                            found.update(words.measured[n].tolist())
-                            words.measured[n] = words.measured[n][:0]  # told already
-            if len(found) > HASH_PAIRS:
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], names=["pair"])
-                found = set()
-        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], names=["pair"])
+        found, more = np.zeros(0, dtype=np.int64), []
+        for _, aligned in _aligned(batches, sent):
+            more.append(np.unique(aligned.links()[0]))
+            if sum(map(len, more)) > HASH_PAIRS:
+                found, more = np.unique(np.concatenate([found, *more])), []
+                if len(found) > HASH_PAIRS:
+                    yield pa.RecordBatch.from_arrays([pa.array(found)], names=["pair"])
+                    found = found[:0]
+        yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate([found, *more])))], names=["pair"])
     return find
 
 
@@ -207,11 +215,12 @@ def _document_counts(sent: Broadcast, hashed: Broadcast):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair_hash = hashed.value
         counts = np.zeros(len(pair_hash.keys), dtype=np.int64)
-        words = Words(*sent.value, lambda pairs, uses: pair_hash.slots(pairs))
-        for batch in small_batches(batches):
-            for numbers in words.of_texts(batch.column("text")):
-                if len(numbers) and words.spells(numbers):
-                    counts[np.unique(np.concatenate([words.measured[n] for n in set(numbers.tolist())]))] += 1
+        for _, aligned in _aligned(batches, sent):
+            pairs, _, documents = aligned.links()
+            distinct, place = np.unique(pairs, return_inverse=True)
+            slots, known = pair_hash.look_up(distinct)
+            once = np.unique(documents * len(distinct) + place) % max(1, len(distinct))
+            counts[slots[known]] += np.bincount(once, minlength=len(distinct))[known]
         blocks = {start // COUNT_BLOCK: part.tobytes() for start in range(0, len(counts), COUNT_BLOCK)
                   if (part := counts[start:start + COUNT_BLOCK]).any()}
         yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), pa.array(blocks.values(), pa.binary())], names=["block", "counts"])
@@ -240,28 +249,19 @@ def _summed(vectors: DataFrame, tasks: int, length: int) -> np.ndarray:
 def _looked_up(sent: Broadcast, counted: Broadcast):
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair_hash, counts, highest = counted.value
-
-        def measure(pairs: np.ndarray, uses: np.ndarray) -> tuple[int, int]:
-            slots = pair_hash._settled(pairs)
-            known = pair_hash.known(pairs, slots)
-            of_pair, uses = counts[slots[known]], uses[known]
-            return int(uses[of_pair == highest[pairs[known] >> 32]].sum()), int((uses * of_pair).sum())
-
-        words = Words(*sent.value, measure)
-        for batch in small_batches(batches):
-            rows = []
-            for numbers in words.of_texts(batch.column("text")):
-                own = numbers.tolist()
-                if own and words.spells(numbers):
-                    sums = np.array([words.sizes[n] + words.measured[n] for n in own], dtype=np.int64).sum(axis=0).tolist()
-                    rows.append((*sums, sha256(";".join([words.texts[n] for n in own]).encode()).hexdigest()))
-                else:
-                    rows.append((0, 0, 0, 0, 0, 0, ""))
-            columns = zip(*rows, strict=True) if rows else [[]] * 7
-            types = [pa.int64()] * 6 + [pa.string()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
-                names=[column.split()[0] for column in _RESULT_SCHEMA.split(", ")])
+        for batch, aligned in _aligned(batches, sent):
+            pairs, uses, documents = aligned.links()
+            distinct, place = np.unique(pairs, return_inverse=True)
+            slots, known = pair_hash.look_up(distinct)
+            of_pair, best = np.zeros(len(distinct), dtype=np.int64), np.zeros(len(distinct), dtype=bool)
+            of_pair[known] = counts[slots[known]]
+            best[known] = of_pair[known] == highest[distinct[known] >> 32]
+            sums = np.zeros((3, batch.num_rows), dtype=np.int64)
+            for total, values in zip(sums, (uses, uses * best[place], uses * of_pair[place]), strict=True):
+                np.add.at(total, documents, values)
+            columns = [np.diff(aligned.starts_a), np.diff(aligned.starts_b), np.diff(aligned.groups_at), *sums]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns), pa.array(aligned.digests(), pa.string())],
+                                             names=[column.split()[0] for column in _RESULT_SCHEMA.split(", ")])
     return look_up
 
 
@@ -280,22 +280,22 @@ def align_tokenizers(docs: DataFrame, tokenizer_path: str | None = None, pieces_
     Other columns are ignored. No rows in, no rows out.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", "text")
     with open(pieces_path or default_pieces(), "rb") as file:
         model = file.read()
     sent = spark.sparkContext.broadcast((read_tokenizer(tokenizer_path or default_tokenizer()), model))
-    pairs = write_table(map_batches(texts.select("text"), _distinct_pairs(sent), "pair long").distinct(), run_dir(spark, "token-pairs"))
+    tokens = write_table(map_batches(docs.select("doc_id", "text"), _encode(sent), _TOKENS_SCHEMA), run_dir(spark, "tokens"))
+    pairs = write_table(map_batches(tokens, _distinct_pairs(sent), "pair long").distinct(), run_dir(spark, "token-pairs"))
     hashes = max(1, -(-pairs.count() // HASH_PAIRS))
     results = []
     for number in range(hashes):
         # All pairs of one first id go to the same hash, which so knows the highest of their counts.
         own = pairs.where(F.expr(f"pmod(xxhash64(shiftright(pair, 32)), {hashes}) = {number}"))
         pair_hash = PairHash(own.toArrow().column("pair").to_numpy().astype(np.int64))
-        counted = map_batches(texts.select("text"), _document_counts(sent, spark.sparkContext.broadcast(pair_hash)), "block long, counts binary")
-        counts = _summed(counted, texts.rdd.getNumPartitions(), len(pair_hash.keys))
+        counted = map_batches(tokens, _document_counts(sent, spark.sparkContext.broadcast(pair_hash)), "block long, counts binary")
+        counts = _summed(counted, tokens.rdd.getNumPartitions(), len(pair_hash.keys))
         highest = np.zeros(1 + int((pair_hash.keys >> 32).max(initial=0)), dtype=np.int64)
         np.maximum.at(highest, pair_hash.keys >> 32, counts)
-        results.append(map_batches(texts, _looked_up(sent, spark.sparkContext.broadcast((pair_hash, counts, highest))), _RESULT_SCHEMA))
+        results.append(map_batches(tokens, _looked_up(sent, spark.sparkContext.broadcast((pair_hash, counts, highest))), _RESULT_SCHEMA))
     if hashes == 1:
         return results[0]
     # Equal rows have equal parts, so each is summed once and then repeated.
