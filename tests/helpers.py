@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("card_txns", "fraud_reports", "cardholders", "merchants")
+TABLES = ("card_txns", "fraud_reports", "chargebacks", "cardholders", "merchants")
 
 
 def normalize(value, places: int = 6):

@@ -14,7 +14,8 @@ import pytest
 from helpers import as_bag, as_list, duckdb_over
 
 MODULES = ("txnrisk.plans.profiles", "txnrisk.plans.feed", "txnrisk.plans.labels",
-           "txnrisk.plans.activity", "txnrisk.plans.report")
+           "txnrisk.plans.activity", "txnrisk.plans.report", "txnrisk.plans.cards",
+           "txnrisk.plans.chargebacks", "txnrisk.plans.signals", "txnrisk.plans.revisions")
 
 
 def _pairs():

@@ -10,9 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Amount bands of the report: upper edges (exclusive) and labels, lowest band first.
+# Upper edges (exclusive) of the report's amount bands, lowest first.
 AMOUNT_BAND_EDGES = (10, 50, 100, 500)
-AMOUNT_BAND_LABELS = ("Under $10", "$10-$50", "$50-$100", "$100-$500", "Over $500")
 
 # Risk tiers of a fraud rate in percent: above HIGH is HIGH, above MEDIUM is MEDIUM, else LOW.
 RISK_HIGH_ABOVE = 1.0
@@ -50,10 +49,16 @@ def banded(value: Column | str, edges: Sequence[float], labels: Sequence[object]
     return expr.otherwise(F.lit(labels[len(edges)]))
 
 
+def band_labels(edges: Sequence[float]) -> list[str]:
+    """Names of the amount bands between ``edges``, for example ``$10-$50``."""
+    shown = [f"${edge:g}" for edge in edges]
+    return [f"Under {shown[0]}", *[f"{low}-{high}" for low, high in zip(shown[:-1], shown[1:])], f"Over {shown[-1]}"]
+
+
 def amount_band(amount: Column | str, edges: Sequence[float] = AMOUNT_BAND_EDGES,
-                labels: Sequence[str] = AMOUNT_BAND_LABELS) -> Column:
-    """Report band label of an amount, for example ``$10-$50``."""
-    return banded(amount, edges, labels)
+                labels: Sequence[str] | None = None) -> Column:
+    """Report band label of an amount; labels follow from the edges unless given."""
+    return banded(amount, edges, labels or band_labels(edges))
 
 
 def amount_band_order(amount: Column | str, edges: Sequence[float] = AMOUNT_BAND_EDGES) -> Column:

@@ -6,6 +6,9 @@ stops a batch. All parsing stays inside built-in expressions and whole-stage cod
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,11 @@ ISO_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # Day-first without zero padding: one- or two-digit day, month and hour.
 UNPADDED_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
 
+# How the feed writes times. A format holds yyyy, MM, dd, HH, mm and ss; M, d and H read one or two digits.
+TIME_FORMATS = ("dd/MM/yyyy HH:mm", "yyyy-MM-dd HH:mm:ss")
+_TIME_FIELD = re.compile(r"yyyy|MM?|dd?|HH?|mm|ss|[A-Za-z]+")
+_TIME_PARTS = "yMdHms"
+
 _INFINITY = float("inf")
 
 
@@ -58,13 +66,34 @@ def _make_time(year: Column, month: Column, day: Column, hour: Column, minute: C
     return F.when(in_range, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
-def wall_clock_time(text: Column | str) -> Column:
-    """Parse ``dd/MM/yyyy HH:mm`` or ``yyyy-MM-dd HH:mm:ss`` text as a zone-free wall-clock time.
+def _time_of_format(text: Column, format: str) -> Column:
+    """Wall-clock time of text in exactly this format, else NULL."""
+    pattern, parts, last = "", {}, 0
+    for field in _TIME_FIELD.finditer(format):
+        letter = field[0][0]
+        if field[0] not in ("yyyy", "MM", "M", "dd", "d", "HH", "H", "mm", "ss") or letter in parts:
+            raise ValueError(f"{format!r} isn't a time format that can be read")
+        parts[letter] = len(parts) + 1
+        digits = len(field[0]) if len(field[0]) > 1 else "1,2"
+        pattern += re.escape(format[last:field.start()]) + f"([0-9]{{{digits}}})"
+        last = field.end()
+    pattern = f"^{pattern}{re.escape(format[last:])}\\z"
+    if not {"y", "M", "d", "H"} <= parts.keys():
+        raise ValueError(f"{format!r} needs a year, a month, a day and an hour")
+    fields = [F.regexp_extract(text, pattern, parts[letter]).try_cast("int") if letter in parts else F.lit(0) for letter in _TIME_PARTS]
+    return F.when(text.rlike(pattern), _make_time(*fields))
+
+
+def wall_clock_time(text: Column | str, formats: Sequence[str] = TIME_FORMATS) -> Column:
+    """Parse text in one of the ``formats`` as a zone-free wall-clock time; the first that fits counts.
 
     Only the exact shapes count, and the fields must name a real time (no 30 February, no hour
     24). The result is a TIMESTAMP_NTZ, so the hour never shifts with the session time zone.
     """
     t = _col(text)
+    if tuple(formats) != TIME_FORMATS:
+        return F.coalesce(*[_time_of_format(t, format) for format in formats])
+    # The feed's own formats have fixed places, which are faster to read than groups of a pattern.
     day_first = t.rlike(DAY_FIRST_PATTERN)
     iso = t.rlike(ISO_PATTERN)
     from_day_first = _make_time(_field(t, 7, 4), _field(t, 4, 2), _field(t, 1, 2),
@@ -74,9 +103,9 @@ def wall_clock_time(text: Column | str) -> Column:
     return F.when(day_first, from_day_first).when(iso, from_iso)
 
 
-def hour_of_day(text: Column | str) -> Column:
+def hour_of_day(text: Column | str, formats: Sequence[str] = TIME_FORMATS) -> Column:
     """Hour 0-23 of the feed's wall-clock transaction time; NULL when the text has no hour."""
-    return F.hour(wall_clock_time(text))
+    return F.hour(wall_clock_time(text, formats))
 
 
 def unpadded_time(text: Column | str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions import derive
-from txnrisk.functions.parse import hour_of_day, parse_iso_date, with_columns_once
+from txnrisk.functions.parse import TIME_FORMATS, hour_of_day, parse_iso_date, with_columns_once
 
 CATEGORY_MIN_COUNT = 10
 STATE_MIN_COUNT = 20
@@ -54,20 +54,22 @@ def rate_by(txns: DataFrame, keys: Sequence[str | Column], min_count: int | None
     return out
 
 
-def with_hour(txns: DataFrame, column: str = "transaction_time") -> DataFrame:
+def with_hour(txns: DataFrame, column: str = "transaction_time",
+              formats: Sequence[str] = TIME_FORMATS) -> DataFrame:
     """Adds ``hour`` (0-23) of the wall-clock transaction time; rows without one keep NULL."""
-    return with_columns_once(txns, {"hour": hour_of_day(column)})
+    return with_columns_once(txns, {"hour": hour_of_day(column, formats)})
 
 
-def with_amount_band(txns: DataFrame) -> DataFrame:
-    """Adds ``amount_range`` and ``band_order`` (1-5) of the report's amount bands."""
-    return (txns.withColumn("amount_range", derive.amount_band("amount"))
-            .withColumn("band_order", derive.amount_band_order("amount")))
+def with_amount_band(txns: DataFrame, edges: Sequence[float] = derive.AMOUNT_BAND_EDGES) -> DataFrame:
+    """Adds ``amount_range`` and ``band_order`` (from 1) of the amount bands between ``edges``."""
+    return (txns.withColumn("amount_range", derive.amount_band("amount", edges))
+            .withColumn("band_order", derive.amount_band_order("amount", edges)))
 
 
-def with_risk_level(rates: DataFrame, column: str = "fraud_rate_percent") -> DataFrame:
+def with_risk_level(rates: DataFrame, column: str = "fraud_rate_percent", high: float = derive.RISK_HIGH_ABOVE,
+                    medium: float = derive.RISK_MEDIUM_ABOVE) -> DataFrame:
     """Adds ``risk_level`` HIGH, MEDIUM or LOW of a rate column."""
-    return rates.withColumn("risk_level", derive.risk_level(column))
+    return rates.withColumn("risk_level", derive.risk_level(column, high, medium))
 
 
 def with_label_name(txns: DataFrame) -> DataFrame:
@@ -98,24 +100,42 @@ def category_risk_tiers(txns: DataFrame, min_count: int = CATEGORY_MIN_COUNT) ->
     return with_risk_level(rate_by(txns, ["merchant_category"], min_count))
 
 
+def exact_medians(txns: DataFrame) -> DataFrame:
+    """The lower median amount per label: the ceil(n/2)-th smallest amount.
+
+    Amounts are first counted per whole dollar. This tells in which dollar the median lies and
+    at which place there, so only the amounts of that dollar are put in order.
+    """
+    dollar = F.floor("amount")
+    upto = Window.partitionBy("is_fraud").orderBy("dollar")
+    counts = txns.groupBy("is_fraud", dollar.alias("dollar")).agg(F.count("amount").alias("n"))
+    before, half = F.sum("n").over(upto) - F.col("n"), F.ceil(F.sum("n").over(Window.partitionBy("is_fraud")) / 2)
+    middle = (counts.withColumns({"before": before, "half": half}).where("before < half AND half <= before + n")
+              .select("is_fraud", "dollar", (F.col("half") - F.col("before")).alias("place")))
+    smaller = F.sum("n").over(Window.partitionBy("is_fraud").orderBy("amount")) - F.col("n")
+    return (txns.select("is_fraud", "amount", dollar.alias("dollar")).join(middle, ["is_fraud", "dollar"])
+            .groupBy("is_fraud", "amount", "place").agg(F.count(F.lit(1)).alias("n"))
+            .withColumn("smaller", smaller).where("smaller < place AND place <= smaller + n")
+            .select("is_fraud", F.col("amount").alias("median_amount")))
+
+
 def amount_stats(txns: DataFrame, exact: bool = False, accuracy: int = 100_000) -> DataFrame:
     """Amount statistics per label: count, mean, median, min, max and sample deviation.
 
     The default median is ``percentile_approx``, a mergeable sketch whose rank error is at
-    most n / ``accuracy``. With ``exact`` the median is the lower median, the ceil(n/2)-th
-    smallest amount (``percentile_disc``), whose state is a count per distinct amount.
+    most n / ``accuracy``. With ``exact`` it is the lower median, at the cost of two more
+    scans of the two columns.
     """
-    if exact:
-        median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY amount)")
-    else:
-        median = F.percentile_approx("amount", 0.5, accuracy)
-    return txns.groupBy("is_fraud").agg(
+    median = [] if exact else [F.percentile_approx("amount", 0.5, accuracy).cast("double").alias("median_amount")]
+    stats = txns.groupBy("is_fraud").agg(
         F.count(F.lit(1)).alias("transaction_count"),
-        F.avg("amount").alias("avg_amount"),
-        median.cast("double").alias("median_amount"),
+        F.avg("amount").alias("avg_amount"), *median,
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),
         F.stddev_samp("amount").alias("stddev_amount"))
+    if exact:
+        stats = stats.join(exact_medians(txns), "is_fraud", "left")
+    return stats.select("is_fraud", "transaction_count", "avg_amount", "median_amount", "min_amount", "max_amount", "stddev_amount")
 
 
 def amount_band_counts(txns: DataFrame) -> DataFrame:

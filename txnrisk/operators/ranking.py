@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.derive import HIGHLIGHT_HOURS, risk_level
+from txnrisk.functions.derive import HIGHLIGHT_HOURS, RISK_HIGH_ABOVE, RISK_MEDIUM_ABOVE, risk_level
 from txnrisk.operators.profiles import HOUR_MIN_COUNT, rate_by
 
 TOP_K = 10
@@ -28,12 +28,13 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return limited.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def top_categories(by_category: DataFrame, k: int = TOP_K) -> DataFrame:
+def top_categories(by_category: DataFrame, k: int = TOP_K, high: float = RISK_HIGH_ABOVE,
+                   medium: float = RISK_MEDIUM_ABOVE) -> DataFrame:
     """The ``k`` highest-rate categories of a category profile, ranked, with their risk tier."""
     ranked = top_k(by_category, _rate_order("merchant_category"), k)
     return ranked.select("rank", "merchant_category", "fraud_rate_percent",
                          "total_transactions",
-                         risk_level("fraud_rate_percent").alias("risk_level")).orderBy("rank")
+                         risk_level("fraud_rate_percent", high, medium).alias("risk_level")).orderBy("rank")
 
 
 def top_states(by_state: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -11,19 +11,22 @@ grouping set. Written tables are read back, so what the job returns is what it s
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions import derive
-from txnrisk.functions.parse import hour_of_day
+from txnrisk.functions.parse import TIME_FORMATS, hour_of_day
 from txnrisk.operators import profiles as P
 from txnrisk.operators import ranking as R
 from txnrisk.operators.clean import clean_transactions
 from txnrisk.plans.common import VALID_ROWS_SQL, sql_hour
 from txnrisk.sources.storage import run_dir, write_table
-from txnrisk.sources.tables import read_feed
+from txnrisk.sources.tables import read_feed, read_transactions
 
 # grouping_id of each grouping set over (merchant_category, state, hour, amount_range,
 # band_order, is_fraud); a 0 bit marks a grouped column, the first column is the high bit.
@@ -36,13 +39,24 @@ _SETS = {
 _GROUP_COLUMNS = ("merchant_category", "state", "hour", "amount_range", "band_order", "is_fraud")
 
 
-def profile_cube(txns: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class ReportOptions:
+    """What a caller can set for a whole report; every step that needs an option gets it from here."""
+
+    time_formats: Sequence[str] = TIME_FORMATS
+    band_edges: Sequence[float] = derive.AMOUNT_BAND_EDGES
+    high_risk_above: float = derive.RISK_HIGH_ABOVE
+    medium_risk_above: float = derive.RISK_MEDIUM_ABOVE
+    table_format: str = "parquet"
+
+
+def profile_cube(txns: DataFrame, options: ReportOptions = ReportOptions()) -> DataFrame:
     """Every rate profile of the report from one scan: one row per group of each set, with
     ``level`` naming the set and the raw sums the report tables are derived from."""
     dims = txns.select(
-        "merchant_category", "state", hour_of_day("transaction_time").alias("hour"),
-        derive.amount_band("amount").alias("amount_range"),
-        derive.amount_band_order("amount").alias("band_order"),
+        "merchant_category", "state", hour_of_day("transaction_time", options.time_formats).alias("hour"),
+        derive.amount_band("amount", options.band_edges).alias("amount_range"),
+        derive.amount_band_order("amount", options.band_edges).alias("band_order"),
         "is_fraud", "amount", "city_population")
     sets = [s for grouping, _ in _SETS.values() for s in grouping]
     cube = dims.groupingSets(sets, *_GROUP_COLUMNS).agg(
@@ -67,7 +81,8 @@ def _rates() -> list:
     return P.rate_from_sums("rows", "label_sum")
 
 
-def report_tables(cube: DataFrame, amount_stats: DataFrame) -> dict[str, DataFrame]:
+def report_tables(cube: DataFrame, amount_stats: DataFrame,
+                  options: ReportOptions = ReportOptions()) -> dict[str, DataFrame]:
     """The report's tables derived from the profile cube and the amount statistics."""
     category = _level(cube, "category")
     by_category = (category.where(F.col("rows") >= P.CATEGORY_MIN_COUNT)
@@ -97,7 +112,7 @@ def report_tables(cube: DataFrame, amount_stats: DataFrame) -> dict[str, DataFra
         "amount_bands": bands,
         "by_state": by_state,
         "by_hour": by_hour,
-        "top_categories": R.top_categories(by_category),
+        "top_categories": R.top_categories(by_category, high=options.high_risk_above, medium=options.medium_risk_above),
         "top_states": R.top_states(by_state),
         "hourly_series": R.hourly_series(by_hour),
     }
@@ -128,27 +143,59 @@ def write_report(report: dict[str, DataFrame], path: str, format: str = "parquet
     Spark runs jobs submitted from several threads side by side, and small tables no longer
     wait for one another's scheduling.
     """
+    # Text formats would otherwise lose column names, types and outer white space.
+    kept = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
     def save(name: str) -> DataFrame:
         df = report[name]
-        df.write.mode("errorifexists").format(format).save(f"{path}/{name}")
-        return df.sparkSession.read.format(format).load(f"{path}/{name}")
+        df.write.mode("errorifexists").format(format).options(**kept).save(f"{path}/{name}")
+        return df.sparkSession.read.format(format).options(**kept).schema(df.schema).load(f"{path}/{name}")
 
     with ThreadPoolExecutor(max_workers=max(1, concurrent_writes)) as pool:
         written = dict(zip(report, pool.map(save, report)))
     return written
 
 
-def fraud_report(txns: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+def fraud_report(txns: DataFrame, out_dir: str, options: ReportOptions = ReportOptions()) -> dict[str, DataFrame]:
     """Compute and write every report table under ``out_dir``; returns them read back."""
-    cube = write_table(profile_cube(txns), f"{out_dir}/profile_cube")
+    cube = write_table(profile_cube(txns, options), f"{out_dir}/profile_cube")
     stats = P.amount_stats(txns)
-    written = write_report(report_tables(cube, stats), out_dir)
+    written = write_report(report_tables(cube, stats, options), out_dir, options.table_format)
     total_records = written["summary"].first()["total_transactions"]
-    written["key_findings"] = write_table(
-        key_findings(written["by_category"], written["by_state"], written["by_hour"],
-                     total_records),
-        f"{out_dir}/key_findings")
-    return written
+    findings = {"key_findings": key_findings(written["by_category"], written["by_state"], written["by_hour"], total_records),
+                "full_report": full_report(written)}
+    return written | write_report(findings, out_dir, options.table_format)
+
+
+def full_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """The report's tables in one: a row per ``section`` and ``item``, null where a section has no such figure."""
+    count = F.col("transaction_count")
+    frauds = F.sum(count * F.col("is_fraud"))
+    bands = tables["amount_bands"].groupBy("amount_range").agg(
+        F.sum(count).alias("total_transactions"), (frauds / F.sum(count) * 100).alias("fraud_rate_percent"))
+    sections = {
+        "total": (tables["summary"], F.lit("all")), "category": (tables["top_categories"], F.col("merchant_category")),
+        "state": (tables["top_states"], F.col("state")), "hour": (R.supported_hours(tables["by_hour"]), F.col("hour").cast("string")),
+        "band": (bands, F.col("amount_range")),
+        "amount": (tables["amount_stats"].withColumnRenamed("transaction_count", "total_transactions"), derive.label_name("is_fraud"))}
+    columns = {"rank": "int", "total_transactions": "long", "fraud_rate_percent": "double", "risk_level": "string",
+               "avg_amount": "double", "median_amount": "double"}
+    parts = [table.select(F.lit(section).alias("section"), item.alias("item"), *[
+        (F.col(name) if name in table.columns else F.lit(None)).cast(kind).alias(name) for name, kind in columns.items()])
+             for section, (table, item) in sections.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def fraud_report_from_csv(spark: SparkSession, csv_path: str, output_dir: str | None = None,
+                          options: ReportOptions = ReportOptions()) -> DataFrame:
+    """Run the whole report over headered CSV files of the feed; returns all its sections in one table.
+
+    The files are read as text, each by its own header, and cleaned once into a stored table.
+    An empty field is null.
+    """
+    out = output_dir or run_dir(spark, "fraud_report_from_csv")
+    txns = write_table(clean_transactions(read_transactions(spark, csv_path, "csv")), f"{out}/transactions")
+    return fraud_report(txns, out, options)["full_report"]
 
 
 def fraud_analysis_report(spark: SparkSession, tables_dir: str,

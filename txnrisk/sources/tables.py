@@ -18,6 +18,7 @@ FEED = "card_txns"
 REPORTS = "fraud_reports"
 CARDHOLDERS = "cardholders"
 MERCHANTS = "merchants"
+CHARGEBACKS = "chargebacks"
 
 # The landed feed's columns, in delivery order.
 FEED_COLUMNS = (
@@ -64,14 +65,19 @@ def read_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, MERCHANTS)
 
 
-def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_chargebacks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, CHARGEBACKS)
+
+
+def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = False, infer_schema: bool = False) -> DataFrame:
     """Headered CSV landing files, every field as text, columns bound by each file's own header.
 
     Files may differ in the order and number of their columns. Spark takes one header for all
     files of a read, so files are grouped by their first line and each group is read by itself.
     Finding the first lines is a separate pass over the text. Quoted fields may hold commas
     and doubled quotes; an empty field reads as NULL. ``multi_line`` allows line breaks inside
-    quoted fields, at the cost of reading each file in one task.
+    quoted fields, at the cost of reading each file in one task. ``infer_schema`` lets Spark
+    infer types; a column that is text in some files is then text in all.
     """
     lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
                                          F.col("_metadata.file_block_start").alias("block"))
@@ -79,14 +85,17 @@ def read_feed_csv(spark: SparkSession, path: str, multi_line: bool = False) -> D
     for row in lines.where("block = 0").groupBy("file").agg(F.first("value").alias("header")).collect():
         headers.setdefault(row.header.strip("\r\ufeff"), []).append(unquote(row.file))
     groups = sorted(headers.values()) if len(headers) > 1 else [path]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
-                  [_read_headered(spark, files, multi_line) for files in groups])
+    parts = [_read_headered(spark, files, multi_line, infer_schema) for files in groups]
+    text = {field.name for part in parts for field in part.schema if isinstance(field.dataType, T.StringType)}
+    parts = [part.select(*[F.col(f"`{name}`").cast("string").alias(name) if name in text else F.col(f"`{name}`") for name in part.columns])
+             for part in parts]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def _read_headered(spark: SparkSession, files: str | list[str], multi_line: bool) -> DataFrame:
+def _read_headered(spark: SparkSession, files: str | list[str], multi_line: bool, infer_schema: bool) -> DataFrame:
     return (spark.read
             .option("header", True)
-            .option("inferSchema", False)
+            .option("inferSchema", infer_schema)
             .option("multiLine", multi_line)
             .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
@@ -104,9 +113,6 @@ def read_transactions(spark: SparkSession, path: str, format: str = "parquet",
     costs an extra pass over the files; cleaning accepts either, since it converts text and
     typed columns alike.
     """
-    if format == "csv" and infer_schema:
-        return (spark.read.option("header", True).option("inferSchema", True)
-                .option("escape", '"').csv(path))
     if format == "csv":
-        return read_feed_csv(spark, path)
+        return read_feed_csv(spark, path, infer_schema=infer_schema)
     return spark.read.format(format).load(path)
