@@ -7,10 +7,12 @@ common order, rare ones first; similar sets always share one of these. The bound
 small and large is where listing subsets starts to cost more than scanning lists.
 
 Groups of thousands of near copies don't cause thousands squared comparisons. In every list,
-all sets are first compared with one set only, the list's centre. Sets that this links need
-no comparison with each other to be in one class. Only sets that it leaves outside the
-centre's class are compared with the rest of their lists, if they meet often enough to be similar.
-Equal sets are one node throughout.
+all sets are first compared with one set only, the list's centre: the one whose own lists are
+longest, which is the most typical of a group and so the same in many lists. Sets that this
+links need no comparison with each other to be in one class. Only sets that it leaves outside
+the centre's class meet the rest of their lists. Two sets are compared there only if the list
+is early enough among those of either for as many more to follow as similar sets share, and if
+a short signature of their contents allows it. Equal sets are one node throughout.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.llm.rows import map_batches, rows_with
+from txnrisk.llm.rows import map_batches, rows_beside, rows_with
 from txnrisk.llm.shingles import mix, shingle_sets, small_batches
 from txnrisk.operators.graph import connected_components
 from txnrisk.sources.storage import run_dir, write_table
@@ -33,7 +35,8 @@ from txnrisk.sources.storage import run_dir, write_table
 #: So many of the most frequent shingles come last in the common order. This saves work only.
 COMMON_SHINGLES = 65_536
 
-_SETS_SCHEMA = "doc_id long, set_id long, size int, shingle long, uses long"
+_SIGNATURE = ("bits0", "bits1", "bits2", "bits3")
+_SETS_SCHEMA = "doc_id long, set_id long, size int, shingle long, uses long, " + ", ".join(f"{bits} long" for bits in _SIGNATURE)
 _LISTS_SCHEMA = "key long, set_id long, size int, place int"
 
 
@@ -70,6 +73,15 @@ def set_hash(elements: np.ndarray) -> int:
     return int.from_bytes(blake2b(elements.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def signature(elements: np.ndarray) -> np.ndarray:
+    """For each of 256 classes of elements, whether the set has an odd number of them, in four 64-bit values.
+
+    Two signatures differ in at most as many bits as the sets differ in elements.
+    """
+    odd = np.bincount((elements >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _summaries(words: int):
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per text, and a row per shingle that several texts of the batch have."""
@@ -79,13 +91,15 @@ def _summaries(words: int):
             shared = uses > 1
             shingles, uses = shingles[shared].view(np.int64), uses[shared]
             texts, others = len(sets), len(shingles)
+            signatures = np.array([signature(s) for s in sets], dtype=np.int64).reshape(texts, len(_SIGNATURE))
             yield pa.RecordBatch.from_arrays([
                 pa.concat_arrays([batch.column("doc_id").cast(pa.int64()), pa.nulls(others, pa.int64())]),
                 pa.concat_arrays([pa.array([set_hash(s) for s in sets], pa.int64()), pa.nulls(others, pa.int64())]),
                 pa.concat_arrays([pa.array([len(s) for s in sets], pa.int32()), pa.nulls(others, pa.int32())]),
                 pa.concat_arrays([pa.nulls(texts, pa.int64()), pa.array(shingles)]),
-                pa.concat_arrays([pa.nulls(texts, pa.int64()), pa.array(uses, pa.int64())])],
-                names=["doc_id", "set_id", "size", "shingle", "uses"])
+                pa.concat_arrays([pa.nulls(texts, pa.int64()), pa.array(uses, pa.int64())]),
+                *(pa.concat_arrays([pa.array(bits), pa.nulls(others, pa.int64())]) for bits in signatures.T)],
+                names=["doc_id", "set_id", "size", "shingle", "uses", *_SIGNATURE])
     return summarise
 
 
@@ -156,6 +170,17 @@ def _least_meetings(percent: int, boundary: int, a: str, b: str) -> str:
     return f"IF(least({a}.size, {b}.size) > {boundary}, greatest(1, {needed} - ({behind})), 1)"
 
 
+def _may_be_similar(percent: int, boundary: int, a: str, b: str) -> str:
+    """SQL: a list is where two sets are to be compared, and their signatures allow them to be similar.
+
+    Of the lists that two sets share, this holds in the first one, in an order common to all sets.
+    """
+    needed = f"ceil({percent} * ({a}.size + {b}.size) / {100 + percent}.0)"
+    different = " + ".join(f"bit_count({a}.{bits} ^ {b}.{bits})" for bits in _SIGNATURE)
+    return (f"least({a}.later, {b}.later) + 1 >= {_least_meetings(percent, boundary, a, b)} "
+            f"AND {a}.size + {b}.size - ({different}) >= 2 * {needed}")
+
+
 def _sets(words: int):
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -202,28 +227,30 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     spark = docs.sparkSession
     read = write_table(map_batches(docs.select("doc_id", "text"), _summaries(words), _SETS_SCHEMA),
                        run_dir(spark, "near-copy-summaries"))
-    texts = read.where("size IS NOT NULL").select("doc_id", "set_id", "size")
+    texts = read.where("size IS NOT NULL").drop("shingle", "uses")
     frequent = read.where("uses IS NOT NULL").groupBy("shingle").agg(F.sum("uses").alias("uses"))
     mean_uses = frequent.agg(F.avg("uses")).first()[0] or 1.0
     common = [row.shingle for row in frequent.orderBy(F.col("uses").desc(), "shingle").limit(COMMON_SHINGLES)
               .select("shingle").collect()]
     common = np.sort(np.array(common, dtype=np.int64).view(np.uint64))
     boundary = small_boundary(percent, mean_uses)
-    nodes = write_table(texts.where("size > 0").groupBy("set_id").agg(F.min("doc_id").alias("node")),
-                        run_dir(spark, "near-copy-nodes"))
+    nodes = write_table(texts.where("size > 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("node"), *[F.first(bits).alias(bits) for bits in _SIGNATURE]), run_dir(spark, "near-copy-nodes"))
 
     lists = write_table(map_batches(docs.select("text"), _listings(words, percent, boundary, common), _LISTS_SCHEMA),
                         run_dir(spark, "near-copy-lists"))
-    shared = (lists.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
-              .where("first <> last").select("key"))
+    shared = (lists.groupBy("key").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most"), F.count(F.lit(1)).alias("length"))
+              .where("least <> most").select("key", "length"))
     shared = write_table(shared, run_dir(spark, "near-copy-keys"))
-    met = rows_with(lists, shared, "key").distinct().select(
-        "key", "set_id", "size", F.min("place").over(Window.partitionBy("set_id")).alias("first"))
+    own, from_long = Window.partitionBy("set_id"), Window.partitionBy("set_id").orderBy(F.desc("length"), F.desc("key"))
+    met = rows_beside(lists, shared, "key").distinct().select(
+        "key", "set_id", "size", F.min("place").over(own).alias("first"), (F.row_number().over(from_long) - 1).alias("later"),
+        F.sum("length").over(own).alias("company"))
     met = write_table(met, run_dir(spark, "near-copy-meetings"))
-    # A list's centre has the fewest elements that no other set has.
-    centres = met.groupBy("key").agg(F.min(F.struct("first", "set_id", "size")).alias("centre"))
-    members = write_table(met.join(centres, "key"), run_dir(spark, "near-copy-members"))
-    # Pairs that meet too rarely are left to the second round, which counts all their meetings.
+    centres = met.groupBy("key").agg(F.max(F.struct("company", "set_id", "size", "first")).alias("centre"),
+                                     F.struct(F.min("size").alias("size")).alias("smallest"), F.struct(F.max("size").alias("size")).alias("largest"))
+    members = write_table(met.drop("company").join(centres, "key"), run_dir(spark, "near-copy-members"))
+    # Pairs that meet too rarely are left to the second round.
     pairs = (members.alias("m").where("m.set_id <> m.centre.set_id").where(_can_link(percent, "m", "m.centre"))
              .groupBy(F.least("set_id", "centre.set_id").alias("a"), F.greatest("set_id", "centre.set_id").alias("b"))
              .agg(F.count(F.lit(1)).alias("meetings"),
@@ -234,19 +261,21 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     classes = connected_components(links.select(F.col("a").alias("node"), F.col("b").alias("other")))
     labels = write_table(classes.select(F.col("node").alias("set_id"), F.col("component").alias("class")),
                          run_dir(spark, "near-copy-classes"))
-    labelled = (members.join(labels, "set_id", "left")
+    # A set whose later lists are too few for any set of this list has met all similar ones before.
+    # Partners in between need no fewer meetings than the smallest or largest one, but for rounding.
+    fewest = ", ".join(_least_meetings(percent, boundary, "m", f"m.{end}") for end in ("smallest", "largest"))
+    labelled = (members.alias("m").where(f"m.later + 2 >= least({fewest})").join(labels, "set_id", "left")
                 .withColumn("class", F.coalesce("class", "set_id"))
                 .join(labels.select(F.col("set_id").alias("centre_id"), F.col("class").alias("centre_class")),
                       F.col("centre.set_id") == F.col("centre_id"), "left")
                 .withColumn("outside", F.col("class") != F.coalesce("centre_class", "centre.set_id"))
-                .select("key", "set_id", "size", "first", "class", "outside"))
-    labelled = write_table(labelled, run_dir(spark, "near-copy-labelled"))
-    rest = (labelled.where("outside").alias("x").join(labelled.alias("y"), "key")
+                .join(nodes.select("set_id", *_SIGNATURE), "set_id")
+                .select("key", "set_id", "size", "first", "later", "class", "outside", *_SIGNATURE))
+    open_lists = write_table(labelled, run_dir(spark, "near-copy-labelled"))
+    rest = (open_lists.where("outside").alias("x").join(open_lists.alias("y"), "key")
             .where("x.class <> y.class AND (NOT y.outside OR x.set_id < y.set_id)").where(_can_link(percent, "x", "y"))
-            .groupBy(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
-            .agg(F.count(F.lit(1)).alias("meetings"),
-                 F.first(F.expr(_least_meetings(percent, boundary, "x", "y"))).alias("needed"))
-            .where("meetings >= needed").select("a", "b"))
+            .where(_may_be_similar(percent, boundary, "x", "y"))
+            .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct())
     more = _verified(docs, write_table(rest, run_dir(spark, "near-copy-pairs")), nodes, words, percent)
 
     a, b = (nodes.select(F.col("set_id").alias(side), F.col("node").alias(name)) for side, name in (("a", "node"), ("b", "other")))

@@ -50,6 +50,12 @@ def rows_with(docs: DataFrame, ids: DataFrame, by: str = "doc_id") -> DataFrame:
     return marked.where(mark).select(*docs.columns).join(ids.select(by), by, "left_semi").select(*docs.columns)
 
 
+def rows_beside(docs: DataFrame, found: DataFrame, by: str) -> DataFrame:
+    """Rows of ``docs`` whose ``by`` occurs in ``found``, with the other columns that ``found`` has for it."""
+    marked, mark = _marked(docs, found, by)
+    return marked.where(mark).select(*docs.columns).join(found, by)
+
+
 def rows_without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose ``doc_id`` doesn't occur in ``ids``; rows without an id stay."""
     marked, mark = _marked(docs, ids, "doc_id")
