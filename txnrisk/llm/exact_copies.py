@@ -10,7 +10,7 @@ text that isn't in the history can't be taken for one that is.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +23,8 @@ SHARD_LOOKUPS = 2048
 #: At most so many shards can hold more than this fraction of all lookups.
 CROWDED_FRACTION = 65536
 
+_NO_ID = np.iinfo(np.int64).min  # stands for a null id in the index
+
 _INDEX_SCHEMA = "shard long, shards long, pilots binary, digests binary, winners binary, sizes binary"
 _FOUND_SCHEMA = "doc_id long, digest binary, keep_id long, group_size long"
 
@@ -96,19 +98,18 @@ def _slot(key: np.ndarray, pilot: np.ndarray, count: int) -> np.ndarray:
     return (mix(key ^ mix(pilot + np.uint64(1))) % np.uint64(count)).astype(np.int64)
 
 
-def _as_rows(digests: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(digests), dtype=np.uint8).reshape(-1, 32)
+def _as_rows(digests: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(digests.to_pylist()), dtype=np.uint8).reshape(-1, 32)
 
 
-def _build_shard(rows: pd.DataFrame) -> pd.DataFrame:
+def _build_shard(rows: pa.Table) -> pa.Table:
     digests = _as_rows(rows["digest"])
     pilots, slots = perfect_hash(digests)
     filled = np.argsort(slots)
-    return pd.DataFrame({
-        "shard": rows["shard"].iloc[:1], "shards": rows["shards"].iloc[:1], "pilots": [pilots.tobytes()],
-        "digests": [digests[filled].tobytes()],
-        "winners": [rows["keep_id"].to_numpy(np.int64)[filled].tobytes()],
-        "sizes": [rows["group_size"].to_numpy(np.int64)[filled].tobytes()]})
+    held = {"pilots": pilots, "digests": digests[filled], "winners": rows["keep_id"].fill_null(_NO_ID).to_numpy()[filled],
+            "sizes": rows["group_size"].to_numpy()[filled]}
+    return pa.table({name: rows[name][:1] for name in ("shard", "shards")} | {
+        name: pa.array([values.tobytes()], pa.binary()) for name, values in held.items()})
 
 
 def build_index(history: DataFrame) -> DataFrame:
@@ -122,23 +123,21 @@ def build_index(history: DataFrame) -> DataFrame:
     shards = stored.count() // SHARD_DIGESTS + 1
     dealt = stored.withColumns({"shard": F.expr(f"pmod(xxhash64(digest), {shards}L)"),
                                 "shards": F.lit(shards).cast("long")})
-    return write_table(dealt.groupBy("shard").applyInPandas(_build_shard, _INDEX_SCHEMA),
+    return write_table(dealt.groupBy("shard").applyInArrow(_build_shard, _INDEX_SCHEMA),
                        run_dir(spark, "copy-index"))
 
 
-def _look_up(rows: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
-    found = rows[["doc_id", "digest"]].assign(keep_id=None, group_size=None)
+def _look_up(rows: pa.Table, index: pa.Table) -> pa.Table:
+    found = {name: pa.nulls(len(rows), pa.int64()) for name in ("keep_id", "group_size")}
     if len(rows) and len(index):
-        shard = index.iloc[0]
+        shard = {name: index[name][0].as_py() for name in ("pilots", "digests", "winners", "sizes")}
         known = np.frombuffer(shard["digests"], dtype=np.uint8).reshape(-1, 32)
         asked = _as_rows(rows["digest"])
         slots = slot_of(asked, np.frombuffer(shard["pilots"], dtype=np.uint32), len(known))
-        same = (known[slots] == asked).all(axis=1)
-        for column, held in (("keep_id", "winners"), ("group_size", "sizes")):
-            values = np.frombuffer(shard[held], dtype=np.int64)[slots]
-            found[column] = pd.array(np.where(same, values, 0), dtype="Int64")
-            found.loc[~same, column] = pd.NA
-    return found
+        other = ~(known[slots] == asked).all(axis=1)
+        winners, sizes = (np.frombuffer(shard[name], dtype=np.int64)[slots] for name in ("winners", "sizes"))
+        found = {"keep_id": pa.array(winners, mask=other | (winners == _NO_ID)), "group_size": pa.array(sizes, mask=other)}
+    return pa.table({"doc_id": rows["doc_id"], "digest": rows["digest"], **found})
 
 
 def look_up(digests: DataFrame, index: DataFrame) -> DataFrame:
@@ -161,7 +160,7 @@ def look_up(digests: DataFrame, index: DataFrame) -> DataFrame:
     sent = (index.join(F.broadcast(parts), "shard", "left")
             .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), one - 1))).drop("parts"))
     return (asked.groupBy("shard", "part").cogroup(sent.groupBy("shard", "part"))
-            .applyInPandas(_look_up, _FOUND_SCHEMA))
+            .applyInArrow(_look_up, _FOUND_SCHEMA))
 
 
 def find_copies(docs: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -174,14 +173,15 @@ def find_copies(docs: DataFrame, history: DataFrame | None = None) -> DataFrame:
 
     One row per row of ``docs``: ``doc_id``, ``keep_id``, ``group_size``, ``kept``,
     ``text_sha256``. Null and empty texts are equal. A repeated ``doc_id`` gives one result row
-    for each of its rows. Other columns of ``docs`` are ignored. No rows in, no rows out.
+    for each of its rows. A null ``doc_id`` is less than any other; of equal texts without any id,
+    all are marked as kept. Other columns of ``docs`` are ignored. No rows in, no rows out.
     """
     digests = write_table(text_digests(docs), run_dir(docs.sparkSession, "digests"))
     if history is None:
         history = copy_groups(digests).where("group_size > 1")
     found = write_table(look_up(digests, build_index(history)), run_dir(docs.sparkSession, "copy-lookup"))
-    new = found.where("keep_id IS NULL").select("doc_id", "digest")
-    members = found.where("keep_id IS NOT NULL").select("doc_id", "digest", "keep_id", "group_size")
+    new = found.where("group_size IS NULL").select("doc_id", "digest")
+    members = found.where("group_size IS NOT NULL").select("doc_id", "digest", "keep_id", "group_size")
     grouped = new.join(copy_groups(new), "digest").select("doc_id", "digest", "keep_id", "group_size")
     return members.unionByName(grouped).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),

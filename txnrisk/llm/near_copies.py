@@ -36,7 +36,7 @@ from txnrisk.sources.storage import run_dir, write_table
 COMMON_SHINGLES = 65_536
 
 _SIGNATURE = ("bits0", "bits1", "bits2", "bits3")
-_SETS_SCHEMA = "doc_id long, set_id long, size int, shingle long, uses long, " + ", ".join(f"{bits} long" for bits in _SIGNATURE)
+_SETS_SCHEMA = "doc_id long, text_hash long, set_id long, size int, shingle long, uses long, " + ", ".join(f"{bits} long" for bits in _SIGNATURE)
 _LISTS_SCHEMA = "key long, set_id long, size int, place int"
 
 
@@ -94,12 +94,13 @@ def _summaries(words: int):
             signatures = np.array([signature(s) for s in sets], dtype=np.int64).reshape(texts, len(_SIGNATURE))
             yield pa.RecordBatch.from_arrays([
                 pa.concat_arrays([batch.column("doc_id").cast(pa.int64()), pa.nulls(others, pa.int64())]),
+                pa.concat_arrays([batch.column("text_hash"), pa.nulls(others, pa.int64())]),
                 pa.concat_arrays([pa.array([set_hash(s) for s in sets], pa.int64()), pa.nulls(others, pa.int64())]),
                 pa.concat_arrays([pa.array([len(s) for s in sets], pa.int32()), pa.nulls(others, pa.int32())]),
                 pa.concat_arrays([pa.nulls(texts, pa.int64()), pa.array(shingles)]),
                 pa.concat_arrays([pa.nulls(texts, pa.int64()), pa.array(uses, pa.int64())]),
                 *(pa.concat_arrays([pa.array(bits), pa.nulls(others, pa.int64())]) for bits in signatures.T)],
-                names=["doc_id", "set_id", "size", "shingle", "uses", *_SIGNATURE])
+                names=["doc_id", "text_hash", "set_id", "size", "shingle", "uses", *_SIGNATURE])
     return summarise
 
 
@@ -221,11 +222,11 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
 
     Texts link when their sets of runs of ``words`` words share at least ``percent`` of what
     they hold together. Returns ``doc_id``, ``n_shingles`` (size of the set) and
-    ``component_id``, the smallest ``doc_id`` that links lead to. A text with fewer words is
-    one shingle. Null texts and texts without words link with nothing. Other columns are ignored.
+    ``component_id``, the smallest ``doc_id`` that links lead to, and ``text_hash``, which with
+    ``doc_id`` tells the rows apart if ids repeat. A text with fewer words is one shingle. Null texts and texts without words link with nothing. Other columns are ignored.
     """
     spark = docs.sparkSession
-    read = write_table(map_batches(docs.select("doc_id", "text"), _summaries(words), _SETS_SCHEMA),
+    read = write_table(map_batches(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), _summaries(words), _SETS_SCHEMA),
                        run_dir(spark, "near-copy-summaries"))
     texts = read.where("size IS NOT NULL").drop("shingle", "uses")
     frequent = read.where("uses IS NOT NULL").groupBy("shingle").agg(F.sum("uses").alias("uses"))
@@ -278,8 +279,10 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
             .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct())
     more = _verified(docs, write_table(rest, run_dir(spark, "near-copy-pairs")), nodes, words, percent)
 
-    a, b = (nodes.select(F.col("set_id").alias(side), F.col("node").alias(name)) for side, name in (("a", "node"), ("b", "other")))
-    found = connected_components(links.unionByName(more).join(a, "a").join(b, "b").select("node", "other"))
-    component = F.when(F.col("size") > 0, F.coalesce("component", "node")).otherwise(F.col("doc_id"))
-    return (texts.join(nodes.join(found, "node", "left"), "set_id", "left")
-            .select("doc_id", F.col("size").cast("long").alias("n_shingles"), component.alias("component_id")))
+    found = connected_components(links.unionByName(more).select(F.col("a").alias("node"), F.col("b").alias("other")))
+    linked = write_table(found.withColumnRenamed("node", "set_id").join(nodes.select("set_id", "node"), "set_id"), run_dir(spark, "near-copy-linked"))
+    smallest = linked.groupBy("component").agg(F.min("node").alias("component_id"))
+    linked = linked.join(smallest, "component").select("set_id", "component_id")
+    component = F.when(F.col("size") > 0, F.coalesce("component_id", "node")).otherwise(F.col("doc_id"))
+    return (texts.join(nodes.select("set_id", "node").join(linked, "set_id", "left"), "set_id", "left")
+            .select("doc_id", F.col("size").cast("long").alias("n_shingles"), component.alias("component_id"), "text_hash"))

@@ -12,6 +12,7 @@ from bisect import bisect_left, insort
 from collections.abc import Mapping, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,7 +87,8 @@ def pack_sequences(lengths: DataFrame, capacities: Sequence[int] = CAPACITIES,
     pieces = write_table(pieces, run_dir(lengths.sparkSession, "packing-pieces"))
     groups = pieces.count() // GROUP_PIECES + 1
 
-    def pack_group(rows: pd.DataFrame) -> pd.DataFrame:
+    def pack_group(table: pa.Table) -> pa.Table:
+        rows = table.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)  # keeps large ids exact beside nulls
         rows = rows.sort_values(["n_tokens", "doc_id", "piece"], ascending=[False, True, True])
         bins, sizes = pack(rows["n_tokens"].tolist(), costs)
         rows["bin_id"] = bins
@@ -95,8 +97,8 @@ def pack_sequences(lengths: DataFrame, capacities: Sequence[int] = CAPACITIES,
         rows["bin_offset"] = in_bin.cumsum() - rows["n_tokens"]
         rows["bin_tokens"] = in_bin.transform("sum")
         rows["bin_id"] += rows["group"] * (1 << 32)
-        return rows[[column.split()[0] for column in _PACKED_SCHEMA.split(", ")]]
+        return pa.Table.from_pandas(rows[[column.split()[0] for column in _PACKED_SCHEMA.split(", ")]], preserve_index=False)
 
     dealt = pieces.where("n_tokens > 0").withColumn("group", F.expr(f"pmod(xxhash64(doc_id, piece), {groups}L)"))
-    packed = dealt.groupBy("group").applyInPandas(pack_group, _PACKED_SCHEMA)
+    packed = dealt.groupBy("group").applyInArrow(pack_group, _PACKED_SCHEMA)
     return packed.unionByName(pieces.where("n_tokens = 0"), allowMissingColumns=True)

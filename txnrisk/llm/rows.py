@@ -56,9 +56,9 @@ def rows_beside(docs: DataFrame, found: DataFrame, by: str) -> DataFrame:
     return marked.where(mark).select(*docs.columns).join(found, by)
 
 
-def rows_without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` doesn't occur in ``ids``; rows without an id stay."""
-    marked, mark = _marked(docs, ids, "doc_id")
+def rows_without(docs: DataFrame, ids: DataFrame, by: str = "doc_id") -> DataFrame:
+    """Rows of ``docs`` whose ``by`` doesn't occur in ``ids``; rows where it is null stay."""
+    marked, mark = _marked(docs, ids, by)
     listed = marked.where(mark).select(*docs.columns)
     return marked.where(~F.col(mark)).select(*docs.columns).union(
-        listed.join(ids.select("doc_id"), "doc_id", "left_anti").select(*docs.columns))
+        listed.join(ids.select(by), by, "left_anti").select(*docs.columns))
