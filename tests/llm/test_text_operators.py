@@ -184,6 +184,23 @@ def test_notices_and_menus_go_whatever_the_title(spark):
     assert texts == {i: f"{w}\nAbout the {w}" for i, w in enumerate(words)} | {i + 10: f"About the {w}" for i, w in enumerate(words)}
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_what_recipes_share_stays(spark, tag):
+    dishes = "soup stew curry pie salad bread cake sauce roast tart".split()
+    pages = [(i, f"http://r.example/{i}", f"<div><a href=/>Home</a> <a href=/all>All recipes</a></div><{tag}><h1>{dish}</h1><p>A fine {dish}.</p>"
+              "<h2>Ingredients</h2><ul><li>1 onion<li>" f"{i} eggs</ul><h2>Method</h2><table><tr><td>Oven<td>{150 + i}</table>"
+              f"<p>Cook the {dish}.</p><p>All recipes are free to share.</p></{tag}>") for i, dish in enumerate(dishes)]
+    texts = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert texts == {i: f"{dish}\nA fine {dish}.\nIngredients\n1 onion\n{i} eggs\nMethod\nOven\n{150 + i}\nCook the {dish}."
+                     for i, dish in enumerate(dishes)}
+
+
+def test_names_in_an_article():
+    html = ("<article><div class=post-header><h1 class=page-header>Title</h1></div><h2 id=related-work>Related work</h2><p class=notice>Mind this"
+            "<nav class=x>n</nav><div class=post-navigation>Next</div><div class=article-share>Share</div><div class=entry-footer>Tags</div></article>")
+    assert page_text.main_text(html) == "Title\nRelated work\nMind this"
+
+
 def test_article_without_furniture():
     html = ("<body><header>H</header><div class='cookie-notice'>c</div><article><header><h1>T &lt; t</h1></header><p>a<b>b</b>c <br>d"
             "<p>e<ul><li>x<li>y</ul><aside>no</aside><script>var t='</p>'</script><section id=comments><p>hi</section></article><footer>f")

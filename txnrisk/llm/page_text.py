@@ -2,8 +2,10 @@
 
 Menus, notices and other furniture of a site are the same on many of its pages. Each part of a
 page (an element with all it holds) gets a hash. Spark counts on how many different articles
-of a host each hash occurs, and parts that recur across many of them are cut out. Elements
-that declare themselves as furniture, by tag, role or class, go as well.
+of a host each hash occurs, and parts that recur across many of them are cut out. Headings,
+list items and table cells may rightly recur, so they only go with a larger part around them.
+Inside an article element, only what stands before or after all else is cut. Elements that
+declare themselves as furniture, by tag, role or class, go as well.
 """
 
 from __future__ import annotations
@@ -25,8 +27,8 @@ from txnrisk.sources.storage import run_dir, write_table
 LEAST_ARTICLES = 4
 #: ... and on at least this share of them.
 LEAST_SHARE = 0.2
-#: The share for paragraphs, headings and the like inside an article, which may rightly recur now and then.
-LEAST_PROSE_SHARE = 0.5
+#: The share for parts inside an article element, which may rightly recur now and then.
+LEAST_ARTICLE_SHARE = 0.8
 
 _FURNITURE_TAGS = frozenset("""aside button canvas datalist dialog footer form head iframe input menu nav noframes noscript
 object script select style svg template textarea title audio video""".split())
@@ -38,8 +40,10 @@ popup promo promoted promotion related replies respond share sharing sidebar sig
 subscription toolbar widget""".split())
 _ARTICLE_NAMES = frozenset("article body content entry main post story text title".split())
 _PERSISTENT_NAMES = frozenset("comment comments disqus replies respond".split())
-#: Parts that hold an author's text. In an article they go only if they recur on most others.
+#: Parts that hold an author's text. In an article, their names don't make them furniture.
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption".split())
+#: Parts that say too little by themselves to be told from an article's own.
+_FRAGMENTS = frozenset("caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr legend li option summary tbody td tfoot th thead tr".split())
 _NAME_WORDS = re.compile(r"[a-z]+")
 
 
@@ -47,17 +51,20 @@ def is_furniture(node: Node, in_article: bool) -> bool:
     """Whether an element declares itself as something other than the article's text."""
     if node.tag in _FURNITURE_TAGS or node.role in _FURNITURE_ROLES or (node.tag == "header" and not in_article):
         return True
-    if node.tag in ("html", "body", "main"):
+    if node.tag in ("html", "body", "main") or (in_article and node.tag in _PROSE):
         return False
     for name in node.names:
-        words = set(_NAME_WORDS.findall(name))
-        if words & _FURNITURE_NAMES and (words & _PERSISTENT_NAMES or not words & _ARTICLE_NAMES):
+        words = _NAME_WORDS.findall(name)
+        # "post-navigation" is navigation, but "post-header" holds the post's title.
+        if _FURNITURE_NAMES.intersection(words) and (
+                words[-1] in _FURNITURE_NAMES - {"header"} or _PERSISTENT_NAMES.intersection(words)
+                or not _ARTICLE_NAMES.intersection(words)):
             return True
     return False
 
 
 def part_hash(node: Node, in_article: bool) -> int:
-    """A 64-bit hash of an element's tags and text, odd for prose in an article; white space and attributes don't count."""
+    """A 64-bit hash of an element's tags and text, odd inside an article element; white space and attributes don't count."""
     state = blake2b(digest_size=8)
     stack: list = [node]
     while stack:
@@ -69,7 +76,7 @@ def part_hash(node: Node, in_article: bool) -> int:
         else:
             state.update(f"<{item.tag}>".encode("utf-8", "replace"))
             stack += [None, *reversed(item.children)]
-    return int.from_bytes(state.digest(), "little", signed=True) & ~1 | (in_article and node.tag in _PROSE)
+    return int.from_bytes(state.digest(), "little", signed=True) & ~1 | in_article
 
 
 def _may_wrap(node: Node) -> bool:
@@ -143,7 +150,29 @@ def _text_length(node: Node) -> int:
 
 
 def _may_recur(node: Node) -> bool:
-    return node.tag in BLOCKS and node.tag not in ("html", "body", "main", "article")
+    return node.tag in BLOCKS and node.tag not in _FRAGMENTS and node.tag not in ("html", "body", "main", "article")
+
+
+def _outer_parts(top: Node, kept: set[int], repeated: frozenset[int]) -> set[int]:
+    """Repeated parts at either end of an article, by ``id``; the article's own text ends the search."""
+    found: set[int] = set()
+    for step in (1, -1):
+        node: Node | None = top
+        while node is not None:
+            inner = None
+            for child in node.children[::step]:
+                if isinstance(child, str):
+                    if child.strip():
+                        break
+                elif id(child) not in kept and is_furniture(child, True):
+                    continue
+                elif _may_recur(child) and part_hash(child, True) in repeated:
+                    found.add(id(child))
+                elif _text_length(child):
+                    inner = child
+                    break
+            node = inner
+    return found
 
 
 def site_parts(html: str) -> tuple[int, set[int]]:
@@ -169,6 +198,7 @@ def main_text(html: str, repeated: frozenset[int] = frozenset()) -> str:
 
 def _text_of(top: Node, kept: set[int], repeated: frozenset[int] = frozenset()) -> str:
     in_article = top.tag == "article"
+    outer = _outer_parts(top, kept, repeated) if in_article and repeated else set()
     lines: list[str] = []
     pieces: list[str] = []
 
@@ -186,8 +216,8 @@ def _text_of(top: Node, kept: set[int], repeated: frozenset[int] = frozenset())
             pieces.append(item)
         elif item.tag in ("br", "wbr"):
             pieces.append(" " if item.tag == "br" else "")
-        elif item is not top and ((id(item) not in kept and is_furniture(item, in_article)) or (
-                repeated and _may_recur(item) and part_hash(item, in_article) in repeated)):
+        elif item is not top and ((id(item) not in kept and is_furniture(item, in_article)) or id(item) in outer or (
+                repeated and not in_article and _may_recur(item) and part_hash(item, False) in repeated)):
             if item.tag in BLOCKS:
                 end_line()
         elif item.tag in BLOCKS:
@@ -229,7 +259,7 @@ def repeated_parts(pages: DataFrame) -> DataFrame:
     spread = write_table(spread.where(F.col("articles") >= LEAST_ARTICLES), run_dir(pages.sparkSession, "site-parts"))
     hosts = spread.where("part = 0").select("host", F.col("articles").alias("all_articles"))
     return (spread.where("part <> 0").join(hosts, "host")
-            .where(F.col("articles") >= F.col("all_articles") * F.when(F.col("part") % 2 == 0, LEAST_SHARE).otherwise(LEAST_PROSE_SHARE))
+            .where(F.col("articles") >= F.col("all_articles") * F.when(F.col("part") % 2 == 0, LEAST_SHARE).otherwise(LEAST_ARTICLE_SHARE))
             .groupBy("host").agg(F.collect_list("part").alias("parts")))
 
 
