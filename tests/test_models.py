@@ -103,6 +103,12 @@ def test_classifier_beats_category_baseline(spark, data_dir):
     assert M.area_under_roc(scored) >= M.area_under_roc(baseline) - 0.01
 
 
+def test_nothing_to_learn_from_scores_zero(spark, data_dir):
+    late = current_transactions(spark, f"{data_dir}/sf0.001").where(F.col("unix_time") >= M.TRAIN_BEFORE_UNIX)
+    scored = M.train_and_score(late).collect()
+    assert len(scored) == late.count() and {row.score for row in scored} == {0.0}
+
+
 def test_evaluation_bands_are_consistent(spark, data_dir):
     bands = models.fraud_model_evaluation(spark, f"{data_dir}/sf0.01").collect()
     assert [b.score_band for b in bands] == sorted(b.score_band for b in bands)

@@ -89,8 +89,13 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def train_and_score(txns: DataFrame, cutoff: int = TRAIN_BEFORE_UNIX) -> DataFrame:
-    """Train on rows before ``cutoff`` and score the rest: trans_num, score, is_fraud."""
+    """Train on rows before ``cutoff`` and score the rest: trans_num, score, is_fraud.
+
+    Without any earlier row nothing is known of fraud, and every score is 0.
+    """
     train, test = split_by_time(txns, cutoff)
+    if train.isEmpty():
+        return test.select("trans_num", F.lit(0.0).alias("score"), "is_fraud")
     rates, overall = category_rates(train)
     model = fit_classifier(with_features(train, rates, overall))
     scored = score(model, with_features(test, rates, overall))
