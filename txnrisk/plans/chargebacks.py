@@ -1,4 +1,4 @@
-"""Chargeback jobs over a tables folder: reconcile cases with payments, and losses per category."""
+"""Chargeback jobs over a tables folder: reconcile cases with payments, losses per category and per incident."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.operators import chargebacks as B
 from txnrisk.plans.common import CURATED_ROWS_SQL, current_transactions
+from txnrisk.plans.labels import MERGED_ROWS_SQL, corrected_labels
 from txnrisk.sources.storage import run_dir, write_table
-from txnrisk.sources.tables import read_chargebacks, read_feed
+from txnrisk.sources.tables import read_chargebacks, read_feed, read_reports
 
 
 def chargeback_reconciliation(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,3 +50,21 @@ SELECT coalesce(s.merchant_category, l.merchant_category) AS merchant_category,
   coalesce(cases, 0) AS cases, CAST(coalesce(lost, 0) AS BIGINT) AS lost_cents, CAST(coalesce(open, 0) AS BIGINT) AS open_cents,
   coalesce(lost, 0) / 100.0 / sales * 100 AS loss_percent
 FROM s FULL JOIN l ON s.merchant_category = l.merchant_category"""
+
+
+def fraud_incident_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each incident, a card's frauds in close succession, cost and how much was refunded."""
+    return B.fraud_incidents(corrected_labels(spark, tables_dir), read_reports(spark, tables_dir), read_chargebacks(spark, tables_dir))
+
+
+FRAUD_INCIDENT_LOSSES_SQL = MERGED_ROWS_SQL + f""", {_CASES_SQL},
+f AS (
+  SELECT *, unix_time - lag(unix_time) OVER w > 86400 AS apart FROM merged WHERE final_is_fraud = 1
+  WINDOW w AS (PARTITION BY cc_num ORDER BY unix_time, trans_num)),
+i AS (SELECT *, count(*) FILTER (WHERE apart) OVER (PARTITION BY cc_num ORDER BY unix_time, trans_num) AS incident FROM f),
+r AS (SELECT trans_num, min(reported_ts) AS reported_ts FROM fraud_reports WHERE label = 1 GROUP BY trans_num),
+u AS (SELECT trans_num, sum(amount_cents) AS cents FROM cases WHERE stage = 'upheld' GROUP BY trans_num)
+SELECT cc_num, min(unix_time) AS first_unix_time, max(unix_time) AS last_unix_time, count(*) AS frauds,
+  count(DISTINCT merchant_id) AS merchants, sum(amount) AS loss_amount, min(reported_ts) AS first_reported_ts,
+  CAST(coalesce(sum(cents), 0) AS BIGINT) AS refunded_cents
+FROM i LEFT JOIN r ON i.trans_num = r.trans_num LEFT JOIN u ON i.trans_num = u.trans_num GROUP BY cc_num, incident"""

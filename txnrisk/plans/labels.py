@@ -45,14 +45,15 @@ _DECIDED_SQL = """decided AS (
     FROM fraud_reports WHERE label IS NOT NULL) AS r
   WHERE _r = 1)"""
 
-_MERGED_SQL = CURATED_ROWS_SQL + f""", {_DECIDED_SQL},
+# CTE ``merged``: curated transactions with their final label.
+MERGED_ROWS_SQL = CURATED_ROWS_SQL + f""", {_DECIDED_SQL},
 merged AS (
   SELECT c.*, c.is_fraud AS feed_is_fraud, coalesce(d.label, c.is_fraud) AS final_is_fraud,
          CASE WHEN d.report_id IS NULL THEN 'feed' ELSE 'report' END AS label_source,
          d.report_id, d.label AS report_label
   FROM curated AS c LEFT JOIN decided AS d ON c.trans_num = d.trans_num)"""
 
-MERGE_FRAUD_REPORTS_SQL = _MERGED_SQL + """
+MERGE_FRAUD_REPORTS_SQL = MERGED_ROWS_SQL + """
 SELECT trans_num, feed_is_fraud, final_is_fraud AS is_fraud, label_source, report_id FROM merged"""
 
 
@@ -67,7 +68,7 @@ def corrected_fraud_by_category(spark: SparkSession, tables_dir: str,
             .where(F.col("total_transactions") >= min_count))
 
 
-CORRECTED_FRAUD_BY_CATEGORY_SQL = _MERGED_SQL + """
+CORRECTED_FRAUD_BY_CATEGORY_SQL = MERGED_ROWS_SQL + """
 SELECT merchant_category, CAST(count(*) AS BIGINT) AS total_transactions,
        CAST(sum(final_is_fraud) AS BIGINT) AS fraud_transactions,
        sum(final_is_fraud) / count(*) * 100 AS fraud_rate_percent,
@@ -88,7 +89,7 @@ def label_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(~reported).alias("unreported"))
 
 
-LABEL_CHANGE_SUMMARY_SQL = _MERGED_SQL + """
+LABEL_CHANGE_SUMMARY_SQL = MERGED_ROWS_SQL + """
 SELECT merchant_category,
   CAST(count(*) FILTER (WHERE report_id IS NOT NULL AND feed_is_fraud = 0 AND report_label = 1)
        AS BIGINT) AS to_fraud,
