@@ -155,7 +155,11 @@ def test_disguised_identifiers_are_masked_in_place(text, masked):
     assert personal_data.mask(text) == masked
 
 
-def test_top_products_match_brute_force(spark):
+@pytest.mark.parametrize("query_bytes", [inner_products.QUERY_BYTES, 100])
+def test_top_products_match_brute_force(spark, monkeypatch, query_bytes):
+    monkeypatch.setattr(inner_products, "QUERY_BYTES", query_bytes)
+    monkeypatch.setattr(inner_products, "QUERY_BLOCK", 2)
+    monkeypatch.setattr(inner_products, "VECTOR_BLOCK", 40)
     chance = np.random.default_rng(5)
     vectors = [(i, [float(x) for x in chance.normal(size=6)]) for i in range(300)] + [(500 + i, [1.0] * 6) for i in range(60)]
     odd = [(1000, None), (1050, [None, 1.0]), (1100, [float("nan")]), (1150, [])]
@@ -164,7 +168,14 @@ def test_top_products_match_brute_force(spark):
     whole = {i: np.floor(np.array(v, dtype=np.float32).astype(float) * 256) for i, v in vectors}
     expected = {(q, rank, i, int(score)) for q in whole if q % 50 == 0 for rank, (score, i) in enumerate(
         sorted(((whole[q] @ v, i) for i, v in whole.items() if i != q), key=lambda x: (-x[0], x[1]))[:5], 1)}
-    assert {tuple(r) for r in result} == expected
+    assert len(result) == len(expected) and {tuple(r) for r in result} == expected
+
+
+def test_queries_marked_by_any_column_and_repeated_ids(spark):
+    rows = [(1, [2.0, 0.0], True), (1, [2.0, 0.0], None), (2, [1.0, 0.0], False), (2, [3.0, 0.0], False), (3, [0.5], None)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>, wanted boolean")
+    found = inner_products.top_inner_products(frame, F.col("wanted"), scale=2).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 2, 8), (1, 2, 3, 4)]
 
 
 def test_pages_lose_what_their_site_repeats(spark):
