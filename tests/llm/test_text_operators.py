@@ -104,6 +104,22 @@ def test_tokens_equal_the_tokenizer_library(monkeypatch):
         assert byte_bpe.decode(ids, encoder) == text
 
 
+def test_passages_shared_by_distant_documents_are_encoded_once(spark):
+    chance = random.Random(3)
+
+    def prose(words: int) -> str:
+        return " ".join("".join(chance.choices("abcdeéß漢'.,", k=chance.randrange(1, 9))) for _ in range(words))
+
+    passage = prose(3000)
+    texts = [f"{prose(300)} {passage} {prose(300)}" if n % 2 else prose(500) for n in range(8)] + ["", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(10)
+    shared = byte_bpe.shared_chunks(docs, byte_bpe.read_tokenizer(byte_bpe.default_tokenizer()))
+    assert len(shared) > 5 and all(chunk in passage.encode() for chunk in shared)
+    library = Tokenizer.from_file(byte_bpe.default_tokenizer())
+    found = {row.doc_id: np.frombuffer(row.ids, dtype="<u4").tolist() for row in byte_bpe.encode_texts(docs).collect()}
+    assert found == {n: library.encode(text or "", add_special_tokens=False).ids for n, text in enumerate(texts)}
+
+
 def test_very_long_white_space_is_encoded_whole():
     path = byte_bpe.default_tokenizer()
     expected, encoder = Tokenizer.from_file(path), byte_bpe.encoding(byte_bpe.read_tokenizer(path))

@@ -124,35 +124,53 @@ def encode_piece(piece: bytes, encoder: tiktoken.Encoding) -> bytes:
     return np.asarray(encode_text(piece.decode("utf-8", "replace"), encoder, special=True), dtype="<u4").tobytes()
 
 
+def _chunks(texts: pa.Array) -> Iterator[tuple[int, bytes]]:
+    """The pieces that can be shared, each with a hash of 64 bits."""
+    for text in pieces(texts):
+        for piece in text:
+            if LEAST_BYTES <= len(piece) <= DICTIONARY_CHUNK_BYTES:
+                yield int.from_bytes(blake2b(piece, digest_size=8).digest(), "little", signed=True), piece
+
+
 def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chunks with how often the batch has them; the text only of those it has twice."""
+    """Each chunk's hash and size, with how often the batch has it."""
     for batch in small_batches(batches):
-        counts: dict[bytes, int] = {}
-        repeated: dict[bytes, bytes] = {}
-        for text in pieces(batch.column("text")):
-            for piece in text:
-                if LEAST_BYTES <= len(piece) <= DICTIONARY_CHUNK_BYTES:
-                    key = blake2b(piece, digest_size=16).digest()
-                    counts[key] = counts.get(key, 0) + 1
-                    if counts[key] == 2:
-                        repeated[key] = piece
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(repeated, pa.binary()), pa.array([counts[key] for key in repeated], pa.int64()),
-             pa.array(repeated.values(), pa.binary())], names=["digest", "uses", "chunk"])
+        uses: dict[int, int] = {}
+        sizes: dict[int, int] = {}
+        for key, piece in _chunks(batch.column("text")):
+            uses[key] = uses.get(key, 0) + 1
+            sizes[key] = len(piece)
+        yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in (uses, uses.values(), sizes.values())],
+                                         names=["key", "uses", "size"])
 
 
 def shared_chunks(docs: DataFrame, tokenizer: str) -> dict[bytes, bytes]:
-    """The chunks that save most when encoded once, with their token ids."""
-    counted = map_batches(docs.select("text"), _count_chunks, "digest binary, uses long, chunk binary")
-    summed = counted.groupBy("digest").agg(F.sum("uses").alias("uses"), F.first("chunk").alias("chunk"))
-    best = summed.orderBy((F.col("uses") * F.length("chunk")).desc(), "digest").limit(DICTIONARY_CHUNKS).select("chunk")
+    """The chunks that save most when encoded once, with their token ids.
+
+    All chunks of all texts are counted by their hashes. Only then are the texts of the best
+    ones fetched, so it doesn't matter how far apart the documents lie that share them.
+    """
+    counted = map_batches(docs.select("text"), _count_chunks, "key long, uses long, size long")
+    summed = counted.groupBy("key").agg(F.sum("uses").alias("uses"), F.max("size").alias("size")).where("uses > 1")
+    best = summed.orderBy((F.col("uses") * F.col("size")).desc(), "key").limit(DICTIONARY_CHUNKS).select("key")
+    wanted = {row.key for row in best.collect()}
+    if not wanted:
+        return {}
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        missing = set(wanted)
+        for batch in small_batches(batches):
+            found = {key: piece for key, piece in _chunks(batch.column("text")) if key in missing} if missing else {}
+            missing -= found.keys()
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(found.values(), pa.binary())], names=["key", "chunk"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = [encode_piece(chunk, encoding(tokenizer)) for chunk in batch.column("chunk").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("chunk"), pa.array(ids, pa.binary())], names=["chunk", "ids"])
 
-    return {bytes(row.chunk): bytes(row.ids) for row in best.mapInArrow(encode, "chunk binary, ids binary").collect()}
+    fetched = map_batches(docs.select("text"), fetch, "key long, chunk binary").groupBy("key").agg(F.min("chunk").alias("chunk"))
+    return {bytes(row.chunk): bytes(row.ids) for row in fetched.select("chunk").mapInArrow(encode, "chunk binary, ids binary").collect()}
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
