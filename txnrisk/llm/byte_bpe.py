@@ -38,7 +38,8 @@ DICTIONARY_CHUNKS, DICTIONARY_CHUNK_BYTES = 4096, 4096
 #: Short pieces whose token counts a task remembers; others are encoded each time.
 _KNOWN_PIECES = 400_000
 #: White space too long for the split pattern, which would run out of stack.
-_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+_LONG = 10_000
+_LONG_SPACE = re.compile(rf"[^\S\x1c-\x1f]{{{_LONG},}}")
 _WINDOW_STEPS = 4  # the rolling hash covers 2 ** 4 bytes
 _GEAR = np.random.default_rng(20_031).integers(0, 2**32, 256, dtype=np.uint32)
 _SPACES = np.array([byte in (9, 10, 11, 12, 13, 28, 29, 30, 31, 32) for byte in range(256)])
@@ -108,7 +109,10 @@ def pieces(texts: pa.Array) -> Iterator[list[bytes]]:
 
 def encode_text(text: str, encoder: tiktoken.Encoding, special: bool = False) -> list[int]:
     """Token ids of a whole text. With ``special``, the name of a special token becomes that token."""
+    special = special and any(name in text for name in encoder.special_tokens_set)
     encode = partial(encoder.encode, allowed_special="all") if special else encoder.encode_ordinary
+    if len(text) < _LONG:
+        return encode(text)
     ids, done = [], 0
     for run in _LONG_SPACE.finditer(text):
         # As the split pattern has it, the last white space before other text goes with that text.
@@ -238,20 +242,26 @@ def token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding(tokenizer.value)
         known: dict[bytes, int] = {}
+
+        def count_piece(piece: bytes) -> int:
+            size = known.get(piece)
+            if size is None:
+                size = len(encode_text(piece.decode("utf-8", "replace"), encoder, special=True))
+                if len(piece) <= 32 and len(known) < _KNOWN_PIECES:
+                    known[piece] = size
+            return size
+
         for batch in small_batches(batches):
             totals = []
             for block in text_blocks(batch.column("text")):
                 data, bounds = text_buffer(block)
-                raw, edges = data.tobytes(), np.union1d(safe_places(data), bounds)
-                lengths, places = [], edges.tolist()
-                for a, b in zip(places[:-1], places[1:], strict=True):
-                    piece = raw[a:b]
-                    size = known.get(piece)
+                raw, edges = data.tobytes(), np.sort(np.concatenate([safe_places(data), bounds]), kind="stable")
+                places = edges.tolist()
+                found = [raw[a:b] for a, b in zip(places[:-1], places[1:], strict=True)]
+                lengths = list(map(known.get, found))
+                for place, size in enumerate(lengths):
                     if size is None:
-                        size = len(encode_piece(piece, encoder)) // 4
-                        if len(piece) <= 32 and len(known) < _KNOWN_PIECES:
-                            known[piece] = size
-                    lengths.append(size)
+                        lengths[place] = count_piece(found[place])
                 sums = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
                 at = np.searchsorted(edges, bounds)
                 totals.append(sums[at[1:]] - sums[at[:-1]])
