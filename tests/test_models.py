@@ -115,3 +115,38 @@ def test_evaluation_bands_are_consistent(spark, data_dir):
     recalls = [b.recall_at_threshold for b in bands]
     assert recalls == sorted(recalls, reverse=True)
     assert bands[0].recall_at_threshold == pytest.approx(1.0)
+
+
+def test_payments_are_not_gathered_by_category(spark, capsys):
+    train = spark.range(3_000_000).selectExpr("if(id % 4 < 2, 'shop', 'travel') AS merchant_category", "int(id % 2) AS is_fraud")
+    rates, overall = M.category_rates(train)
+    assert overall == 0.5 and {tuple(row) for row in rates.collect()} == {("shop", 0.5), ("travel", 0.5)}
+    train.join(rates, "merchant_category", "left").explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_training_rows_are_dealt_out_evenly(spark):
+    rows = M.in_even_parts(spark.range(10_000, numPartitions=1), 10_000, rows_per_task=100)
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 100 and max(sizes) <= 110
+
+
+@pytest.mark.parametrize("learn", [M.train_and_score])
+def test_learning_computes_its_input_once(spark, learn):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(category):
+        computed.add(1)
+        return category
+
+    # Made-up payments, half of them before the cutoff and reported.
+    payments = spark.range(200).selectExpr(
+        "concat('t', id) AS trans_num", "id AS cc_num", "if(id % 2 = 0, 'shop', 'travel') AS merchant_category",
+        "double(id + 1) AS amount", f"{M.TRAIN_BEFORE_UNIX} - 100 + id AS unix_time", "'1980-01-01' AS dob",
+        "40D AS latitude", "-75D AS longitude", "40.1D AS merch_lat", "-75.1D AS merch_long",
+        "1000 AS city_population", "'F' AS gender", "int(id % 2) AS feed_is_fraud", "int(id % 3 = 0) AS is_fraud",
+        "if(id < 100, 'report', 'feed') AS label_source")
+    scored = learn(payments.withColumn("merchant_category", F.udf(count, "string")("merchant_category"))).collect()
+    assert {row.trans_num for row in scored} == {f"t{i}" for i in range(100, 200)}
+    assert computed.value == 200

@@ -4,6 +4,9 @@ Features come from each payment's own columns plus one learned table: the traini
 rate of its merchant category, smoothed toward the overall training rate (unseen categories
 get the overall rate). The category table is one row per category, joined by key. Training
 and scoring are MLlib estimators and transformers, so both run distributed over partitions.
+
+Learning reads its rows many times, so they are first written with only the columns it needs,
+and what precedes it (choosing each payment's current record, applying reports) is done once.
 """
 
 from __future__ import annotations
@@ -18,15 +21,20 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions import derive
 from txnrisk.functions.parse import parse_iso_date
-from txnrisk.sources.storage import ensure_checkpoint_dir
+from txnrisk.sources.storage import ensure_checkpoint_dir, run_dir, write_table
 
 # Transactions before this instant (2025-10-01 00:00 UTC) train the model; later ones test it.
 TRAIN_BEFORE_UNIX = 1_759_276_800
 # Weight, in rows, of the overall rate when smoothing a category's training fraud rate.
 CATEGORY_PRIOR_ROWS = 50.0
+# Rows that one task holds while trees are trained; more rows make more tasks, not larger ones.
+TRAINING_ROWS_PER_TASK = 250_000
 
 FEATURES = ("category_rate", "log_amount", "hour", "is_night", "age_years", "log_city_pop",
             "distance_km", "is_female")
+# The columns that ``with_features`` reads.
+FEATURE_INPUTS = ("merchant_category", "amount", "unix_time", "dob", "latitude", "longitude", "merch_lat",
+                  "merch_long", "city_population", "gender")
 
 
 def split_by_time(txns: DataFrame, cutoff: int = TRAIN_BEFORE_UNIX) -> tuple[DataFrame, DataFrame]:
@@ -36,10 +44,15 @@ def split_by_time(txns: DataFrame, cutoff: int = TRAIN_BEFORE_UNIX) -> tuple[Dat
 
 def category_rates(train: DataFrame,
                    prior_rows: float = CATEGORY_PRIOR_ROWS) -> tuple[DataFrame, float]:
-    """(smoothed training fraud rate per category, overall training fraud rate)."""
-    per_category = train.groupBy("merchant_category").agg(
+    """(smoothed training fraud rate per category, overall training fraud rate).
+
+    The counts are stored, so that Spark knows how small they are and sends them to the payments
+    instead of gathering all payments of a category in one task.
+    """
+    per_category = write_table(train.groupBy("merchant_category").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum((F.col("is_fraud") == 1).cast("int")).alias("frauds"))
+        F.sum((F.col("is_fraud") == 1).cast("int")).alias("frauds")),
+        run_dir(train.sparkSession, "category-counts"))
     totals = per_category.agg(F.sum("frauds").alias("f"), F.sum("rows").alias("n")).first()
     overall = (totals["f"] or 0) / totals["n"] if totals["n"] else 0.0
     smoothed = ((F.col("frauds") + F.lit(overall * prior_rows))
@@ -66,6 +79,11 @@ def with_features(txns: DataFrame, rates: DataFrame, overall_rate: float) -> Dat
                                                 F.lit(0.5))))
 
 
+def in_even_parts(train: DataFrame, rows: int, rows_per_task: int = TRAINING_ROWS_PER_TASK) -> DataFrame:
+    """``train``, which has ``rows`` rows, dealt out evenly: a part per core, or more if they would get too large."""
+    return train.repartition(max(train.sparkSession.sparkContext.defaultParallelism, -(-rows // rows_per_task)))
+
+
 def fit_classifier(train_features: DataFrame, seed: int = 42) -> PipelineModel:
     """Gradient-boosted trees on the feature columns, label ``is_fraud``.
 
@@ -93,11 +111,15 @@ def train_and_score(txns: DataFrame, cutoff: int = TRAIN_BEFORE_UNIX) -> DataFra
 
     Without any earlier row nothing is known of fraud, and every score is 0.
     """
-    train, test = split_by_time(txns, cutoff)
-    if train.isEmpty():
+    stored = write_table(txns.select("trans_num", *FEATURE_INPUTS, "is_fraud"),
+                         run_dir(txns.sparkSession, "classifier-rows"))
+    train, test = split_by_time(stored, cutoff)
+    rows = train.count()
+    if not rows:
         return test.select("trans_num", F.lit(0.0).alias("score"), "is_fraud")
     rates, overall = category_rates(train)
-    model = fit_classifier(with_features(train, rates, overall))
+    features = with_features(train, rates, overall).select(*FEATURES, "is_fraud")
+    model = fit_classifier(in_even_parts(features, rows))
     scored = score(model, with_features(test, rates, overall))
     return scored.select("trans_num", "score", "is_fraud")
 
