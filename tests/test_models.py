@@ -132,7 +132,7 @@ def test_training_rows_are_dealt_out_evenly(spark):
     assert len(sizes) == 100 and max(sizes) <= 110
 
 
-@pytest.mark.parametrize("learn", [M.train_and_score])
+@pytest.mark.parametrize("learn", [M.train_and_score, M.review_scores])
 def test_learning_computes_its_input_once(spark, learn):
     computed = spark.sparkContext.accumulator(0)
 

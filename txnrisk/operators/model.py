@@ -192,6 +192,8 @@ def review_scores(labelled: DataFrame) -> DataFrame:
     ``label_source``. Reported transactions teach the model which feed labels reports
     overturn; every unreported transaction is then scored, highest first.
     """
+    labelled = write_table(labelled.select("trans_num", "cc_num", *FEATURE_INPUTS, "feed_is_fraud", "is_fraud",
+                                           "label_source"), run_dir(labelled.sparkSession, "review-rows"))
     rates, overall = category_rates(labelled.withColumn("is_fraud", F.col("feed_is_fraud")))
     prepared = (with_features(labelled, rates, overall)
                 .withColumn("feed_label", F.col("feed_is_fraud").cast("double")))
