@@ -150,3 +150,19 @@ def test_learning_computes_its_input_once(spark, learn):
     scored = learn(payments.withColumn("merchant_category", F.udf(count, "string")("merchant_category"))).collect()
     assert {row.trans_num for row in scored} == {f"t{i}" for i in range(100, 200)}
     assert computed.value == 200
+
+
+def test_training_computes_its_features_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(hour):
+        computed.add(1)
+        return hour
+
+    # Made-up features: frauds happen at even hours.
+    rows = spark.range(200).select(*[(F.col("id") % 24).cast("double").alias(name) for name in M.FEATURES],
+                                   (F.col("id") % 24 % 2 == 0).cast("int").alias("is_fraud"))
+    rows = rows.withColumn("hour", F.udf(count, "double")("hour"))
+    model = M.fit_classifier(M.in_even_parts(rows, 200))
+    assert computed.value == 200
+    assert len(model.stages[-1].trees) == 40 and not model.stages[-1].getCacheNodeIds()

@@ -11,6 +11,9 @@ and what precedes it (choosing each payment's current record, applying reports)
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -84,19 +87,31 @@ def in_even_parts(train: DataFrame, rows: int, rows_per_task: int = TRAINING_ROW
     return train.repartition(max(train.sparkSession.sparkContext.defaultParallelism, -(-rows // rows_per_task)))
 
 
+def _fit(gbt: GBTClassifier, inputs: Sequence[str], labelled: DataFrame) -> PipelineModel:
+    """Fit ``gbt`` on the columns ``inputs`` and ``label``.
+
+    Training reads its rows several times before it has its own compact copy, so they are
+    computed once and kept on disk until it ends.
+    """
+    ensure_checkpoint_dir(labelled.sparkSession)
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+    rows = labelled.select(*inputs, "label").persist(StorageLevel.DISK_ONLY)
+    try:
+        return Pipeline(stages=[assembler, gbt]).fit(rows)
+    finally:
+        rows.unpersist()
+
+
 def fit_classifier(train_features: DataFrame, seed: int = 42) -> PipelineModel:
     """Gradient-boosted trees on the feature columns, label ``is_fraud``.
 
-    Node assignments are cached and checkpointed every ten iterations to the shared
-    checkpoint folder, so a lost executor costs at most ten iterations of work.
+    Predictions so far are checkpointed every ten iterations to the shared checkpoint folder,
+    so a lost executor costs at most ten iterations of work. Each row's tree node isn't cached:
+    in trees this shallow, finding it again is faster than storing it after every level.
     """
-    ensure_checkpoint_dir(train_features.sparkSession)
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxDepth=4, maxIter=40,
-                        stepSize=0.1, subsamplingRate=0.8, seed=seed, cacheNodeIds=True,
-                        checkpointInterval=10)
-    labelled = train_features.withColumn("label", (F.col("is_fraud") == 1).cast("double"))
-    return Pipeline(stages=[assembler, gbt]).fit(labelled)
+                        stepSize=0.1, subsamplingRate=0.8, seed=seed, checkpointInterval=10)
+    return _fit(gbt, FEATURES, train_features.withColumn("label", (F.col("is_fraud") == 1).cast("double")))
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -178,11 +193,9 @@ REVIEW_FEATURES = (*FEATURES, "feed_label")
 
 def fit_review_model(reported: DataFrame, seed: int = 42) -> PipelineModel:
     """Gradient-boosted trees predicting that a report overturns the feed's label."""
-    ensure_checkpoint_dir(reported.sparkSession)
-    assembler = VectorAssembler(inputCols=list(REVIEW_FEATURES), outputCol="features")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxDepth=3, maxIter=30,
                         seed=seed)
-    return Pipeline(stages=[assembler, gbt]).fit(reported)
+    return _fit(gbt, REVIEW_FEATURES, reported)
 
 
 def review_scores(labelled: DataFrame) -> DataFrame:
